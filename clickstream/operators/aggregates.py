@@ -50,8 +50,8 @@ def group_histogram(df: DataFrame, key: str, label: Column | str, alias: str) ->
     """
     label_col = F.col(label) if isinstance(label, str) else label
     counts = df.groupBy(key, label_col.alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("_label", "_n"))).alias(alias))
+    entries = F.array_sort(F.collect_list(F.struct("_label", "_n")))
+    return counts.groupBy(key).agg(F.map_from_entries(entries).alias(alias))
 
 
 def group_collect(df: DataFrame, keys: Keys, fields: list[str], alias: str) -> DataFrame:
