@@ -2,6 +2,7 @@
 
 from clickstream.functions.nested import (
     bag_is_malformed,
+    bag_maps,
     bag_size,
     decode_bag,
     decode_map,
@@ -9,6 +10,7 @@ from clickstream.functions.nested import (
     encode_map,
     map_is_malformed,
     map_lookup,
+    map_text_lookup,
 )
 from clickstream.functions.text import (
     blank,
@@ -25,6 +27,7 @@ from clickstream.functions.text import (
 
 __all__ = [
     "bag_is_malformed",
+    "bag_maps",
     "bag_size",
     "blank",
     "bucket_by_threshold",
@@ -40,6 +43,7 @@ __all__ = [
     "is_int_text",
     "map_is_malformed",
     "map_lookup",
+    "map_text_lookup",
     "nullable_double",
     "nullable_int",
 ]

@@ -115,6 +115,25 @@ def bag_size(c: ColumnOrName) -> Column:
     return F.when(trimmed == F.lit(""), F.lit(0)).otherwise(separators + F.lit(1))
 
 
+def bag_maps(c: ColumnOrName) -> Column:
+    """The map texts of bag text as an array, in text order, without decoding them."""
+    return _split_parts(blank(c), BAG_SEP)
+
+
+def map_text_lookup(c: ColumnOrName, key: str) -> Column:
+    """Value of ``key`` in well-formed map text, or NULL when absent, without building the map.
+
+    Matches every entry whose key is exactly ``key`` and keeps the last one,
+    since a later repeated key wins; text after a second U+0004 is not part
+    of the value.
+    """
+    if "\\E" in key:
+        raise ValueError("key cannot be matched literally")
+    pattern = "(?:^|\x03)\\Q" + key + "\\E\x04([^\x03\x04]*)"
+    matches = F.regexp_extract_all(blank(c), F.lit(pattern), 1)
+    return F.try_element_at(matches, F.lit(-1))
+
+
 def map_lookup(m: ColumnOrName, key: str) -> Column:
     """Value of ``key`` in a map column, or NULL when absent."""
     m = F.col(m) if isinstance(m, str) else m

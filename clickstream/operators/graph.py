@@ -42,11 +42,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _unsettled(edges: DataFrame) -> int:
-    """Edges that keep the graph from being a forest of stars around minimal nodes."""
-    leaves = edges.select(F.col("a").alias("_leaf")).distinct()
-    center_is_leaf = edges.join(leaves, F.col("b") == F.col("_leaf"), "left_semi")
-    many_centers = edges.groupBy("a").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return center_is_leaf.limit(1).count() + many_centers.limit(1).count()
+    """1 if some edge keeps the graph from being a forest of stars around minimal nodes, else 0.
+
+    In such a forest every node is either a leaf with exactly one edge to
+    its center or a center that is never a leaf; one aggregation per node
+    checks both.
+    """
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("_leaf"), F.lit(0).alias("_center")) \
+        .union(edges.select(F.col("b").alias("node"), F.lit(0), F.lit(1)))
+    per_node = roles.groupBy("node").agg(F.sum("_leaf").alias("_leaf"), F.max("_center").alias("_center"))
+    bad = per_node.where((F.col("_leaf") > 1) | ((F.col("_leaf") == 1) & (F.col("_center") == 1)))
+    return bad.limit(1).count()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -63,7 +69,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     loops = edges.select(F.col(src).alias("node")).where(F.col(src) == F.col(dst))
     current = current.checkpoint()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _large_star(_small_star(current)).checkpoint()
         if _unsettled(current) == 0:
             break
     else:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstream import schemas
-from clickstream.functions.nested import decode_bag, map_lookup
+from clickstream.functions.nested import bag_maps, map_text_lookup
 from clickstream.functions.text import nullable_int
 from clickstream.operators.aggregates import group_collect, sort_within_group
 from clickstream.operators.graph import connected_components
@@ -98,9 +98,14 @@ def revenue_by_city(views: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def link_targets(views: DataFrame) -> DataFrame:
-    """One row per link map with key ``b``: the viewing user and the target."""
-    links = views.select("user_name", F.explode(decode_bag("page_links")).alias("link"))
-    return (links.select("user_name", map_lookup("link", "b").alias("target"))
+    """One row per link map with key ``b``: the viewing user and the target.
+
+    Each map's ``b`` is read straight from its text (``map_text_lookup``)
+    rather than by building the map; page-view nested text is well formed,
+    and malformed lines are quarantined when raw logs are loaded.
+    """
+    links = views.select("user_name", F.explode(bag_maps("page_links")).alias("link"))
+    return (links.select("user_name", map_text_lookup("link", "b").alias("target"))
             .where(F.col("target").isNotNull()))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstream import schemas
-from clickstream.functions.nested import bag_size, decode_bag, decode_map, map_lookup
+from clickstream.functions.nested import bag_maps, bag_size, map_text_lookup
 from clickstream.functions.text import cast_double_column, cast_int_column, nullable_double, nullable_int
 from clickstream.operators.aggregates import avg_nonzero, group_count_distinct, group_histogram
 from clickstream.operators.joins import join_anti, join_replicated, join_salted
@@ -52,14 +52,14 @@ def link_headers(views: DataFrame) -> DataFrame:
     """One row per link map of each view: the page header for action ``"1"``, else the link's target.
 
     ``header`` is ``page_info["a"]`` when the action text is exactly ``"1"``
-    and the link's ``"b"`` otherwise; NULL when the key is absent.
+    and the link's ``"b"`` otherwise; NULL when the key is absent. Keys are
+    read straight from the well-formed map text, without building maps.
     """
-    decoded = views.select("user_name", "action",
-                           decode_map("page_info").alias("page_info"),
-                           F.explode(decode_bag("page_links")).alias("link"))
-    header = F.when(F.col("action") == F.lit("1"), map_lookup("page_info", "a")) \
-        .otherwise(map_lookup("link", "b"))
-    return decoded.select("user_name", "action", header.alias("header"))
+    links = views.select("user_name", "action", "page_info",
+                         F.explode(bag_maps("page_links")).alias("link"))
+    header = F.when(F.col("action") == F.lit("1"), map_text_lookup("page_info", "a")) \
+        .otherwise(map_text_lookup("link", "b"))
+    return links.select("user_name", "action", header.alias("header"))
 
 
 def links_per_user(views: DataFrame) -> DataFrame:

@@ -75,3 +75,14 @@ def test_number_validation_matches_rules(spark):
     for r in df.select("s", is_int_text("s").alias("i"), is_decimal_text("s").alias("d")).collect():
         assert r.i == brute.is_int(r.s), repr(r.s)
         assert r.d == brute.is_decimal(r.s), repr(r.s)
+
+
+def test_text_lookup_matches_decoded_map(spark):
+    from clickstream.functions import map_text_lookup
+
+    texts = [t for t in random_texts(seed=14) if not brute.malformed(brute.decode_map, t)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", map_text_lookup("s", "a").alias("a"), map_text_lookup("s", "é").alias("e"))
+    for r in got.collect():
+        m = brute.decode_map(r.s)
+        assert (r.a, r.e) == (m.get("a"), m.get("é")), repr(r.s)
