@@ -89,6 +89,11 @@ def join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     ``how`` is ``inner`` or ``left``. Each hot left row gets one random salt
     in ``[0, salts)`` and each right row of a hot key is repeated for every
     salt, so every left row still meets every matching right row exactly once.
+
+    The salt is drawn from a generator seeded per input partition, so a
+    retried task reproduces it as long as the left side is read in a fixed
+    order, as a scan of stored files (optionally filtered or projected) is.
+    Pass such an input, not the unordered output of a shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_salted supports inner and left joins")

@@ -5,6 +5,10 @@ would land in one range and one task. Rows that tie on every key may come
 in any order, so ``sort_rows`` adds a unique row id as a final key: ties are
 then split across ranges and no task receives more than its share, however
 many rows share a key value.
+
+The row id comes from each row's position in its input partition, so a
+retried task gives a row the same id when the input is read in a fixed
+order, as a scan of stored files is.
 """
 
 from __future__ import annotations

@@ -97,6 +97,15 @@ def revenue_by_city(views: DataFrame, users: DataFrame) -> DataFrame:
                                                F.sum("_revenue").alias("revenue"))
 
 
+def term_daypart_counts(views: DataFrame) -> DataFrame:
+    """Per query term, morning and afternoon views; views with a blank second count in neither."""
+    second = _second()
+    return views.groupBy("query_term").agg(
+        F.count_if(second < F.lit(schemas.NOON_SECOND)).alias("morning"),
+        F.count_if(second >= F.lit(schemas.NOON_SECOND)).alias("afternoon"),
+    )
+
+
 def link_targets(views: DataFrame) -> DataFrame:
     """One row per link map with key ``b``: the viewing user and the target.
 
@@ -228,6 +237,11 @@ def revenue_by_city_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_city(tables.page_views(spark, root), tables.users(spark, root))
 
 
+def term_daypart_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Morning and afternoon views per search term."""
+    return term_daypart_counts(tables.page_views(spark, root))
+
+
 def link_target_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Link-target appearance counts and distinct users."""
     return link_target_counts(tables.page_views(spark, root))

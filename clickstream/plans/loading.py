@@ -158,3 +158,14 @@ def dedup_page_views_job(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_view_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Repeated page-view rows with their copy counts."""
     return duplicate_view_counts(tables.page_views(spark, root))
+
+
+def quarantine_reason_counts(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Number of rejected raw lines per reason: a data-quality summary of a log."""
+    rejected = delimited.quarantine_view_lines(lines, column)
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def quarantine_reason_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected raw page-view lines per reason."""
+    return quarantine_reason_counts(tables.view_lines(spark, root))

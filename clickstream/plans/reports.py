@@ -309,3 +309,65 @@ def wide_key_totals(wide: DataFrame) -> DataFrame:
 def wide_measures_only(wide: DataFrame) -> DataFrame:
     """The four measures of ``wide_key_totals`` without the group keys."""
     return wide_key_totals(wide).select("total_time", "total_time_1", "avg_revenue", "avg_revenue_1")
+
+
+# Reports keyed by user, computed together for runs of many reports.
+
+ROLLUP_REPORTS = ("links_per_user", "revenue_per_user", "actions_per_user",
+                  "unregistered_users", "daypart_counts", "highest_value_page_per_user")
+
+
+def user_rollup(views: DataFrame) -> DataFrame:
+    """One row per page-view user with the measures of six per-user reports.
+
+    Rows are grouped first by ``(user_name, action)``, combining every other
+    measure there, then by ``user_name``, where the number of rows is the
+    number of distinct actions. One scan and two map-side-combined shuffles
+    replace six separate scans and aggregations; the first shuffle also
+    spreads a hot user over its distinct actions.
+    """
+    with_term = (F.col("user_name") != F.lit("")) & (F.col("query_term") != F.lit(""))
+    morning = cast_int_column("day_second") < F.lit(schemas.NOON_SECOND)
+    per_action = views.groupBy("user_name", "action").agg(
+        F.sum(bag_size("page_links")).alias("_links"),
+        F.sum(revenue()).alias("_revenue"),
+        F.count_if(morning).alias("_morning"),
+        F.count_if(~morning).alias("_afternoon"),
+        F.max(F.when(with_term, revenue())).alias("_max_term_revenue"),
+    )
+    return per_action.groupBy("user_name").agg(
+        F.sum("_links").cast("long").alias("link_count"),
+        F.count(F.lit(1)).alias("action_count"),
+        F.sum("_revenue").alias("revenue"),
+        F.sum("_morning").alias("morning"),
+        F.sum("_afternoon").alias("afternoon"),
+        F.max("_max_term_revenue").alias("max_term_revenue"),
+    )
+
+
+def from_user_rollup(rollup: DataFrame, report: str, users: DataFrame | None = None) -> DataFrame:
+    """One of ``ROLLUP_REPORTS`` from ``user_rollup`` (the user records for the two that join them)."""
+    if report == "links_per_user":
+        return rollup.where(F.col("link_count") > 0).select("user_name", "link_count")
+    if report == "actions_per_user":
+        return rollup.select("user_name", "action_count")
+    if report == "daypart_counts":
+        entries = F.filter(
+            F.array(F.struct(F.lit(AFTERNOON).alias("_label"), F.col("afternoon").alias("_n")),
+                    F.struct(F.lit(MORNING).alias("_label"), F.col("morning").alias("_n"))),
+            lambda e: e["_n"] > 0)
+        return rollup.select("user_name", F.map_from_entries(entries).alias("counts"))
+    if report == "highest_value_page_per_user":
+        return (rollup.where(F.col("max_term_revenue").isNotNull())
+                .select("user_name", F.col("max_term_revenue").alias("max_revenue")))
+    if users is None:
+        raise ValueError(f"{report} needs the user records")
+    if report == "revenue_per_user":
+        per_name = users.groupBy("name").agg(F.count(F.lit(1)).alias("_records"))
+        joined = rollup.join(per_name, F.col("user_name") == F.col("name"))
+        return joined.select("user_name", (F.col("revenue") * F.col("_records")).alias("revenue"))
+    if report == "unregistered_users":
+        names = users.select(F.col("name").alias("_anti_key"))
+        return rollup.select("user_name").join(names, F.col("user_name") == F.col("_anti_key"),
+                                               "left_anti")
+    raise ValueError(f"unknown rollup report {report!r}")

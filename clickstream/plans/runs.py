@@ -53,16 +53,23 @@ class DatasetTables:
         return tables.wide_page_views(self.spark, self.root)
 
 
-def workload_reports(t: DatasetTables, split: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The nineteen workload reports, by report name, as deferred plans."""
+def workload_reports(t: DatasetTables, split: DataFrame,
+                     rollup: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The nineteen workload reports, by report name, as deferred plans.
+
+    ``split`` is ``reports.split_aggregates`` and ``rollup`` is
+    ``reports.user_rollup`` of the page views; the reports built on them
+    share their scan and shuffle.
+    """
+    users = t.users_of(schemas.USERS)
     return {
-        "q01_links_per_user": lambda: reports.links_per_user(t.views),
+        "q01_links_per_user": lambda: reports.from_user_rollup(rollup, "links_per_user"),
         "q02_power_user_views": lambda: reports.power_user_views(t.views, t.users_of(schemas.POWER_USERS)),
-        "q03_revenue_per_user": lambda: reports.revenue_per_user(t.views, t.users_of(schemas.USERS)),
-        "q04_actions_per_user": lambda: reports.actions_per_user(t.views),
-        "q05_unregistered_users": lambda: reports.unregistered_users(t.views, t.users_of(schemas.USERS)),
+        "q03_revenue_per_user": lambda: reports.from_user_rollup(rollup, "revenue_per_user", users),
+        "q04_actions_per_user": lambda: reports.from_user_rollup(rollup, "actions_per_user"),
+        "q05_unregistered_users": lambda: reports.from_user_rollup(rollup, "unregistered_users", users),
         "q06_time_per_visit": lambda: reports.time_per_visit(t.views),
-        "q07_daypart_counts": lambda: reports.daypart_counts(t.views),
+        "q07_daypart_counts": lambda: reports.from_user_rollup(rollup, "daypart_counts"),
         "q08_global_totals": lambda: reports.global_totals(t.views),
         "q09_views_by_term": lambda: reports.views_by_term(t.views),
         "q10_views_by_term_revenue": lambda: reports.views_by_term_revenue(t.views),
@@ -108,17 +115,23 @@ def run_reports(spark: SparkSession, root: str, output: str | None = None,
                 fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Run the nineteen workload reports over ``root`` and write them all under ``output``.
 
-    The three split reports share one aggregation, persisted while they are
-    written. ``fmt`` is ``parquet`` (default, lossless) or ``text`` (the
-    log's delimited format, nested values encoded; NULL is written blank).
+    The three split reports share one aggregation and five per-user reports
+    share another (``reports.user_rollup``); both are persisted, computed
+    once before the reports start, and released at the end. ``fmt`` is
+    ``parquet`` (default, lossless) or ``text`` (the log's delimited format,
+    nested values encoded; NULL is written blank).
     """
     target = output or storage.new_folder(spark, "reports")
     t = DatasetTables(spark, root)
     split = reports.split_aggregates(t.views).persist(StorageLevel.MEMORY_AND_DISK)
+    rollup = reports.user_rollup(t.views).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_results(spark, target, workload_reports(t, split), fmt, parallelism)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda df: df.count(), [split, rollup]))
+        return write_results(spark, target, workload_reports(t, split, rollup), fmt, parallelism)
     finally:
         split.unpersist()
+        rollup.unpersist()
 
 
 def run_reports_text(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

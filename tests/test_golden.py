@@ -145,3 +145,20 @@ def test_wide_key_totals(g):
     assert got == sorted([(20.0, 2.5, 0.0, 0.0), (9.0, 2.5, 0.0, 0.0), (0.0, 0.0, 0.0, 0.0),
                           (5.0, 0.0, 0.0, 0.0), (7.0, 4.0, 0.0, 0.0), (3.0, 10.0, 0.0, 0.0)])
     assert reports.wide_measures_only(g["wide"]).count() == 6
+
+
+def test_user_rollup_matches_separate_reports(g, spark, sf001):
+    from clickstream.sources import tables
+
+    for views, users in [(g["views"], g["users"]),
+                         (tables.page_views(spark, sf001), tables.users(spark, sf001))]:
+        rollup = reports.user_rollup(views)
+        for name in reports.ROLLUP_REPORTS:
+            single = getattr(reports, name)
+            expected = single(views, users) if name in ("revenue_per_user", "unregistered_users") \
+                else single(views)
+            got = reports.from_user_rollup(rollup, name, users)
+            norm = lambda df: sorted(tuple(sorted(x.items()) if isinstance(x, dict) else
+                                           (round(x, 6) if isinstance(x, float) else x) for x in r)
+                                     for r in df.collect())
+            assert norm(got) == norm(expected), name
