@@ -12,9 +12,12 @@ separated by U+0004. Bag text holds maps separated by U+0002. The rules:
   (``a`` followed by U+0004), is malformed, and so is an empty entry or an
   empty map that comes before a later one.
 
-Everything here is a built-in expression (``split``, ``regexp_replace``,
-``transform``, ``aggregate``, ``map_from_entries``), evaluated inside the
-executors with no Python round trip.
+Everything here is a built-in expression (``split``, ``regexp_extract_all``,
+``transform``, ``map_from_arrays``), evaluated inside the executors with no
+Python round trip. Decoding reads keys and values with two regular
+expressions per map and only falls back to a per-key pass when a key
+repeats; validity is checked by its own expression, so strict decoding
+raises on malformed text and loaders can quarantine it first.
 """
 
 from __future__ import annotations
@@ -25,7 +28,6 @@ from pyspark.sql import functions as F
 from clickstream.functions.text import ColumnOrName, blank
 from clickstream.schemas import BAG_SEP, KV_SEP, MAP_SEP
 
-_ENTRY_TYPE = "array<struct<key:string,value:string>>"
 
 # A malformed entry of map text whose trailing U+0003 were removed: an
 # entry (bounded by U+0003 or the ends) made only of key characters and
@@ -44,22 +46,36 @@ def _split_parts(text: Column, sep: str) -> Column:
     return F.when(trimmed == F.lit(""), empty).otherwise(F.split(trimmed, sep, -1))
 
 
+# In well-formed map text every entry starts at the beginning or after a
+# U+0003 and holds a key, a U+0004 and a value (text after a second U+0004
+# is not part of the value); these patterns pick out the keys and values.
+_ENTRY_KEY = "(?:^|\x03)([^\x03\x04]*)\x04"
+_ENTRY_VALUE = "(?:^|\x03)[^\x03\x04]*\x04([^\x03\x04]*)"
+
+
+def _keys_and_values(text: Column) -> Column:
+    return F.struct(F.regexp_extract_all(text, F.lit(_ENTRY_KEY), 1).alias("k"),
+                    F.regexp_extract_all(text, F.lit(_ENTRY_VALUE), 1).alias("v"))
+
+
+def _map_from_keys_and_values(kv: Column) -> Column:
+    """A map from parallel key and value arrays; for a repeated key the later value wins."""
+    keys, values = kv["k"], kv["v"]
+    rkeys, rvalues = F.reverse(keys), F.reverse(values)
+    unique = F.array_distinct(rkeys)
+    last_wins = F.map_from_arrays(
+        unique, F.transform(unique, lambda k: F.element_at(rvalues, F.array_position(rkeys, k).cast("int"))))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys),
+                  F.map_from_arrays(keys, values)).otherwise(last_wins)
+
+
 def _decode_map_text(text: Column) -> Column:
-    entries = _split_parts(text, MAP_SEP)
-    pairs = F.transform(
-        entries,
-        lambda e: F.split(_strip_trailing(e, KV_SEP), KV_SEP, -1),
-    )
-    kv = F.transform(
-        pairs, lambda p: F.struct(F.get(p, 0).alias("key"), F.get(p, 1).alias("value"))
-    )
-    # Fold left so that a later entry replaces an earlier one with the same key.
-    deduped = F.aggregate(
-        kv,
-        F.array().cast(_ENTRY_TYPE),
-        lambda acc, x: F.concat(F.filter(acc, lambda y: y["key"] != x["key"]), F.array(x)),
-    )
-    return F.map_from_entries(deduped)
+    """Map text, assumed well formed, to a map; malformed text is checked separately.
+
+    The extracted keys and values are bound once, as the element of a
+    one-element array, so the regular expressions run once per map.
+    """
+    return F.get(F.transform(F.array(_keys_and_values(text)), _map_from_keys_and_values), 0)
 
 
 def _map_text_is_malformed(text: Column) -> Column:
@@ -99,7 +115,8 @@ def decode_map(c: ColumnOrName, strict: bool = True) -> Column:
 def decode_bag(c: ColumnOrName, strict: bool = True) -> Column:
     """Bag text to ``array<map<string,string>>``, keeping the maps in text order."""
     text = blank(c)
-    decoded = F.transform(_split_parts(text, BAG_SEP), _decode_map_text)
+    parts = F.transform(_split_parts(text, BAG_SEP), _keys_and_values)
+    decoded = F.transform(parts, _map_from_keys_and_values)
     if not strict:
         return decoded
     return F.when(

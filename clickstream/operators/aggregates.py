@@ -42,6 +42,22 @@ def group_count_distinct(df: DataFrame, keys: list[str], value: Column | str,
     return pairs.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
+def group_sum_distinct(df: DataFrame, keys: list[str], value: Column | str,
+                       alias: str) -> DataFrame:
+    """Sum of the distinct values per key (``2.5`` and ``2.50`` parsed alike count once)."""
+    pairs = df.select(*keys, (F.col(value) if isinstance(value, str) else value).alias("_v"))
+    return pairs.distinct().groupBy(*keys).agg(F.sum("_v").alias(alias))
+
+
+def group_avg_distinct(df: DataFrame, keys: list[str], value: Column | str,
+                       alias: str) -> DataFrame:
+    """Mean of the distinct integer values per key, truncated toward zero, with 64-bit sums."""
+    pairs = df.select(*keys, (F.col(value) if isinstance(value, str) else value)
+                      .cast("long").alias("_v")).distinct()
+    stats = pairs.groupBy(*keys).agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    return stats.select(*keys, F.expr("_s div _n").alias(alias))
+
+
 def group_histogram(df: DataFrame, key: str, label: Column | str, alias: str) -> DataFrame:
     """Per key, a map from label to its row count; unseen labels are absent.
 

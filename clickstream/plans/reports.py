@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from clickstream import schemas
 from clickstream.functions.nested import bag_maps, bag_size, map_text_lookup
-from clickstream.functions.text import cast_double_column, cast_int_column, nullable_double, nullable_int
+from clickstream.functions.text import (bucket_by_threshold, cast_double_column, cast_int_column,
+                                        conditional_column, nullable_double, nullable_int)
 from clickstream.operators.aggregates import avg_nonzero, group_count_distinct, group_histogram
 from clickstream.operators.joins import join_anti, join_replicated, join_salted
 from clickstream.operators.sorts import sort_rows
@@ -44,8 +45,7 @@ def timespent() -> Column:
 
 def daypart() -> Column:
     """``morning`` before second 43200 of the day, else ``afternoon``; blank is second 0."""
-    return F.when(cast_int_column("day_second") < F.lit(schemas.NOON_SECOND),
-                  F.lit(MORNING)).otherwise(F.lit(AFTERNOON))
+    return bucket_by_threshold(cast_int_column("day_second"), schemas.NOON_SECOND, MORNING, AFTERNOON)
 
 
 def link_headers(views: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def link_headers(views: DataFrame) -> DataFrame:
     """
     links = views.select("user_name", "action", "page_info",
                          F.explode(bag_maps("page_links")).alias("link"))
-    header = F.when(F.col("action") == F.lit("1"), map_text_lookup("page_info", "a")) \
-        .otherwise(map_text_lookup("link", "b"))
+    header = conditional_column(F.col("action") == F.lit("1"), map_text_lookup("page_info", "a"),
+                                map_text_lookup("link", "b"))
     return links.select("user_name", "action", header.alias("header"))
 
 

@@ -115,3 +115,10 @@ def test_reports_do_not_depend_on_partitioning(spark, sf001):
         many = rows(build(views.repartition(7)))
         assert [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in one] == \
                [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in many]
+
+
+def test_distinct_sum_and_truncated_mean(spark):
+    df = spark.createDataFrame([("a", 2.5, 3), ("a", 2.5, 3), ("a", 1.0, 4), ("b", 0.0, -7),
+                                ("b", 0.0, 2)], "k string, r double, t int")
+    assert rows(aggregates.group_sum_distinct(df, ["k"], "r", "s")) == [("a", 3.5), ("b", 0.0)]
+    assert rows(aggregates.group_avg_distinct(df, ["k"], "t", "m")) == [("a", 3), ("b", -2)]
