@@ -79,6 +79,25 @@ def group_collect(df: DataFrame, keys: Keys, fields: list[str], alias: str) -> D
     return df.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias(alias))
 
 
+def group_collect_chunked(df: DataFrame, key: str, fields: list[str], alias: str,
+                          hot_share: float = 0.001, min_hot_rows: int = 1_000_000,
+                          seed: int = 11) -> DataFrame:
+    """Per key, its rows as one or more bags (``chunk``, ``alias``) of bounded size.
+
+    Keys holding at least ``hot_share`` of the rows (and ``min_hot_rows``)
+    are split at random into chunks of about that share; every other key
+    keeps one bag, chunk 0. No bag, and so no task, holds more than about
+    ``max(hot_share * rows, min_hot_rows)`` rows, however skewed the keys.
+    """
+    from clickstream.operators.joins import hot_keys
+
+    hot = F.broadcast(hot_keys(df, key, hot_share, min_hot_rows))
+    tagged = df.join(hot, F.col(key) == F.col("_hot_key"), "left").withColumn(
+        "chunk", F.when(F.col("_salts").isNull(), F.lit(0))
+        .otherwise(F.floor(F.rand(seed) * F.col("_salts")).cast("int")))
+    return tagged.groupBy(key, "chunk").agg(F.collect_list(F.struct(*fields)).alias(alias))
+
+
 def sort_within_group(df: DataFrame, keys: Keys, value: Column | str, alias: str) -> DataFrame:
     """Per key, its values as an ascending array (repeats kept)."""
     return df.groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias(alias))

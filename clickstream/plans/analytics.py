@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickstream import schemas
 from clickstream.functions.nested import bag_maps, map_text_lookup
 from clickstream.functions.text import nullable_int
-from clickstream.operators.aggregates import group_collect, sort_within_group
+from clickstream.operators.aggregates import group_collect, group_collect_chunked, sort_within_group
 from clickstream.operators.graph import connected_components
 from clickstream.operators.joins import cogroup
 from clickstream.operators.sessions import sessionize
@@ -203,6 +203,18 @@ def user_view_bags(views: DataFrame) -> DataFrame:
     return bags.select("user_name", F.size("views").cast("long").alias("view_count"), "views")
 
 
+def user_view_bag_chunks(views: DataFrame, hot_share: float = 0.001,
+                         min_hot_rows: int = 1_000_000) -> DataFrame:
+    """Each user's views as bags of bounded size: one bag per ordinary user, several for a hot one.
+
+    The scalable form of ``user_view_bags``: the union of a user's chunks is
+    that user's bag, and ``view_count`` counts the chunk's elements.
+    """
+    chunks = group_collect_chunked(views, "user_name", _VIEW_FIELDS, "views", hot_share, min_hot_rows)
+    return chunks.select("user_name", "chunk", F.size("views").cast("long").alias("view_count"),
+                         "views")
+
+
 def user_view_cogroup(views: DataFrame, users: DataFrame) -> DataFrame:
     """For each name in views or records: the bag of its views and the bag of its records."""
     return cogroup(views, users, "user_name", "name",
@@ -277,6 +289,11 @@ def user_view_bags_job(spark: SparkSession, root: str) -> DataFrame:
     return user_view_bags(tables.page_views(spark, root))
 
 
+def user_view_bag_chunks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bounded bags of views per user."""
+    return user_view_bag_chunks(tables.page_views(spark, root))
+
+
 def user_view_cogroup_job(spark: SparkSession, root: str) -> DataFrame:
     """Views and records gathered per name."""
     return user_view_cogroup(tables.page_views(spark, root), tables.users(spark, root))

@@ -1,6 +1,7 @@
 """The small hand-checked dataset: eight page views, five user records, three wide rows.
 
-For legibility the rows are written with ``|`` for U+0001, ``;`` for U+0002,
+All names, phones and addresses are made up for the tests. For legibility
+the rows are written with ``|`` for U+0001, ``;`` for U+0002,
 ``,`` for U+0003 and ``=`` for U+0004.
 """
 

@@ -122,3 +122,24 @@ def test_distinct_sum_and_truncated_mean(spark):
                                 ("b", 0.0, 2)], "k string, r double, t int")
     assert rows(aggregates.group_sum_distinct(df, ["k"], "r", "s")) == [("a", 3.5), ("b", 0.0)]
     assert rows(aggregates.group_avg_distinct(df, ["k"], "t", "m")) == [("a", 3), ("b", -2)]
+
+
+def test_chunked_bags_split_hot_keys_and_keep_every_row(spark):
+    from clickstream.plans import analytics
+
+    # Made-up views: one user with most rows.
+    rows_in = [("hot", str(i % 3), "1", "t", "ip", "5", "0.5") for i in range(3000)]
+    rows_in += [("u1", "1", "2", "t", "ip", "6", "1.0"), ("u2", "", "", "", "ip", "", "")]
+    df = spark.createDataFrame(rows_in, "user_name string, action string, timespent string, "
+                               "query_term string, ip_addr string, day_second string, "
+                               "estimated_revenue string")
+    chunks = analytics.user_view_bag_chunks(df, hot_share=0.1, min_hot_rows=10).collect()
+    per_user = {}
+    for r in chunks:
+        per_user.setdefault(r.user_name, []).append(r)
+        assert r.view_count == len(r.views) <= 0.1 * len(rows_in) * 2
+    assert len(per_user["hot"]) > 1 and len(per_user["u1"]) == 1
+    whole = {r.user_name: sorted(tuple(v) for v in r.views)
+             for r in analytics.user_view_bags(df).collect()}
+    for user, parts in per_user.items():
+        assert sorted(tuple(v) for p in parts for v in p.views) == whole[user]
