@@ -18,6 +18,7 @@ from clickstream.functions.text import nullable_int
 from clickstream.operators.aggregates import group_collect, group_collect_chunked, sort_within_group
 from clickstream.operators.graph import connected_components
 from clickstream.operators.joins import cogroup
+from clickstream.operators.relational import subtract_rows
 from clickstream.operators.sessions import sessionize
 from clickstream.plans.reports import revenue, timespent
 from clickstream.sources import tables
@@ -229,6 +230,17 @@ def sorted_revenues_per_user(views: DataFrame) -> DataFrame:
 
 # Dataset-level jobs.
 
+def known_user_views(views: DataFrame) -> DataFrame:
+    """Views of known users: all views minus every row equal to an anonymous view, repeats kept."""
+    anonymous = views.where(F.col("user_name") == F.lit(""))
+    return subtract_rows(views.select(*schemas.PAGE_VIEW_COLUMNS), anonymous.select(*schemas.PAGE_VIEW_COLUMNS))
+
+
+def known_user_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """Page views of known (non-blank) users."""
+    return known_user_views(tables.page_views(spark, root))
+
+
 def user_engagement_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Engagement summary per page-view user."""
     return user_engagement_summary(tables.page_views(spark, root), tables.users(spark, root))

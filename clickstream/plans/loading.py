@@ -108,6 +108,20 @@ def load_view_lines(spark: SparkSession, root: str, output: str | None = None) -
     return read_loaded(spark, target)
 
 
+def scan_text_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the raw page-view lines as a text log and read it back as lines.
+
+    The text log is what upstream systems deliver; ``scan_text`` is how a
+    job reads one.
+    """
+    target = output or storage.new_folder(spark, "view-line-text")
+    write_table(tables.view_lines(spark, root).select(
+        F.when(F.col("value").rlike("[\r\n]"),
+               F.raise_error(F.lit("log line holds a line break"))).otherwise(F.col("value"))
+        .alias("value")), target, fmt="text")
+    return delimited.scan_text(spark, target)
+
+
 def quarantine_view_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines that fail validation, with the first failing field."""
     return delimited.quarantine_view_lines(tables.view_lines(spark, root))
