@@ -9,7 +9,8 @@ the pairs of neighbours of a node. Edges are kept oriented larger -> smaller
 as columns ``a`` and ``b``.
 
 Lineage is cut with ``DataFrame.checkpoint`` into the session's checkpoint
-folder every round, so a lost executor replays at most one round.
+folder every round, so a lost executor replays at most one round. Salts
+are hashes of the (unique) edge ends, so a retried task reproduces them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstream.operators.joins import join_salted
 from clickstream.sources.storage import ensure_checkpoint_dir
 
 
@@ -25,17 +27,31 @@ def _both_ways(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _attach_smallest(n: DataFrame, smallest: DataFrame, hot_share: float,
+                     min_hot_rows: int) -> DataFrame:
+    """Each neighbour row ``(u, v)`` with ``m``, the smallest node around ``u``.
+
+    A star's center gathers an edge to every member of its component, so
+    the join is salted on nodes that hold a large share of the rows.
+    """
+    right = smallest.select(F.col("u").alias("_u"), "m")
+    return join_salted(n, right, "u", "_u", hot_share=hot_share, min_hot_rows=min_hot_rows,
+                       salt_columns=["u", "v"]).drop("_u")
+
+
+def _large_star(edges: DataFrame, hot_share: float, min_hot_rows: int) -> DataFrame:
     n = _both_ways(edges)
     smallest = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (n.where(F.col("v") > F.col("u")).join(smallest, "u")
+    larger = n.where(F.col("v") > F.col("u"))
+    return (_attach_smallest(larger, smallest, hot_share, min_hot_rows)
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_share: float, min_hot_rows: int) -> DataFrame:
     n = _both_ways(edges).where(F.col("v") < F.col("u"))
     smallest = n.groupBy("u").agg(F.min("v").alias("m"))
-    rewired = (n.join(smallest, "u").where(F.col("v") != F.col("m"))
+    rewired = (_attach_smallest(n, smallest, hot_share, min_hot_rows)
+               .where(F.col("v") != F.col("m"))
                .select(F.col("v").alias("a"), F.col("m").alias("b")))
     to_center = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return rewired.union(to_center).distinct()
@@ -56,11 +72,13 @@ def _unsettled(edges: DataFrame) -> int:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, hot_share: float = 0.001,
+                         min_hot_rows: int = 1_000_000) -> DataFrame:
     """Map every node of the edge list to the smallest node of its component.
 
     Returns ``node`` and ``component``. Node ids are compared in their
-    natural order (byte order for strings).
+    natural order (byte order for strings). Nodes with at least ``hot_share``
+    of the edges (and ``min_hot_rows``) are salted in the star joins.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -69,7 +87,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     loops = edges.select(F.col(src).alias("node")).where(F.col(src) == F.col(dst))
     current = current.checkpoint()
     for _ in range(max_rounds):
-        current = _large_star(_small_star(current)).checkpoint()
+        current = _large_star(_small_star(current, hot_share, min_hot_rows),
+                              hot_share, min_hot_rows).checkpoint()
         if _unsettled(current) == 0:
             break
     else:

@@ -83,7 +83,8 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = 0.001,
 
 def join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "inner", hot_share: float = 0.001,
-                min_hot_rows: int = 1_000_000, seed: int = 7) -> DataFrame:
+                min_hot_rows: int = 1_000_000, seed: int = 7,
+                salt_columns: list[str] | None = None) -> DataFrame:
     """Equi-join whose hot left keys are split over several tasks.
 
     ``how`` is ``inner`` or ``left``. Each hot left row gets one random salt
@@ -93,15 +94,20 @@ def join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     The salt is drawn from a generator seeded per input partition, so a
     retried task reproduces it as long as the left side is read in a fixed
     order, as a scan of stored files (optionally filtered or projected) is.
-    Pass such an input, not the unordered output of a shuffle.
+    When the left rows are unique on ``salt_columns`` (such as the two ends
+    of distinct edges), pass them: the salt is then a hash of those columns,
+    reproducible whatever the input order.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_salted supports inner and left joins")
     hot = F.broadcast(hot_keys(left, left_key, hot_share, min_hot_rows))
+    if salt_columns:
+        salt = F.pmod(F.xxhash64(*salt_columns, F.lit(seed)), F.col("_salts")).cast("int")
+    else:
+        salt = F.floor(F.rand(seed) * F.col("_salts")).cast("int")
     salted_left = (
         left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                    .otherwise(F.floor(F.rand(seed) * F.col("_salts")).cast("int")))
+        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(salt))
         .drop("_hot_key", "_salts")
     )
     salted_right = (

@@ -36,9 +36,11 @@ def test_components_of_chains_stars_and_pairs(spark):
     edges += [("hub", f"s{i}") for i in range(30)] + [("p1", "p2"), ("q2", "q1"), ("q1", "q2")]
     edges += [("solo", "solo")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: r.component for r in connected_components(df).collect()}
     expected = union_find_components(edges)
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == expected
+    salted = connected_components(df, hot_share=0.05, min_hot_rows=5)
+    assert {r.node: r.component for r in salted.collect()} == expected
 
 
 def test_user_ip_components_match_union_find(spark, sf001):
