@@ -89,12 +89,15 @@ def group_collect_chunked(df: DataFrame, key: str, fields: list[str], alias: str
     keeps one bag, chunk 0. No bag, and so no task, holds more than about
     ``max(hot_share * rows, min_hot_rows)`` rows, however skewed the keys.
     """
-    from clickstream.operators.joins import hot_keys
-
-    hot = F.broadcast(hot_keys(df, key, hot_share, min_hot_rows))
-    tagged = df.join(hot, F.col(key) == F.col("_hot_key"), "left").withColumn(
-        "chunk", F.when(F.col("_salts").isNull(), F.lit(0))
-        .otherwise(F.floor(F.rand(seed) * F.col("_salts")).cast("int")))
+    from clickstream.operators.joins import hot_key_salts, salt_map
+
+    salts = hot_key_salts(df, key, hot_share, min_hot_rows)
+    if salts:
+        splits = F.try_element_at(salt_map(salts), F.col(key))
+        chunk = F.when(splits.isNull(), F.lit(0)).otherwise(F.floor(F.rand(seed) * splits).cast("int"))
+    else:
+        chunk = F.lit(0)
+    tagged = df.withColumn("chunk", chunk)
     return tagged.groupBy(key, "chunk").agg(F.collect_list(F.struct(*fields)).alias(alias))
 
 

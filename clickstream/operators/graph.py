@@ -28,7 +28,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _attach_smallest(n: DataFrame, smallest: DataFrame, hot_share: float,
-                     min_hot_rows: int) -> DataFrame:
+                     min_hot_rows: int, rows_bound: int) -> DataFrame:
     """Each neighbour row ``(u, v)`` with ``m``, the smallest node around ``u``.
 
     A star's center gathers an edge to every member of its component, so
@@ -36,39 +36,42 @@ def _attach_smallest(n: DataFrame, smallest: DataFrame, hot_share: float,
     """
     right = smallest.select(F.col("u").alias("_u"), "m")
     return join_salted(n, right, "u", "_u", hot_share=hot_share, min_hot_rows=min_hot_rows,
-                       salt_columns=["u", "v"]).drop("_u")
+                       salt_columns=["u", "v"], rows_bound=rows_bound).drop("_u")
 
 
-def _large_star(edges: DataFrame, hot_share: float, min_hot_rows: int) -> DataFrame:
+def _large_star(edges: DataFrame, hot_share: float, min_hot_rows: int,
+                edge_count: int) -> DataFrame:
     n = _both_ways(edges)
     smallest = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     larger = n.where(F.col("v") > F.col("u"))
-    return (_attach_smallest(larger, smallest, hot_share, min_hot_rows)
+    return (_attach_smallest(larger, smallest, hot_share, min_hot_rows, 2 * edge_count)
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 
-def _small_star(edges: DataFrame, hot_share: float, min_hot_rows: int) -> DataFrame:
+def _small_star(edges: DataFrame, hot_share: float, min_hot_rows: int,
+                edge_count: int) -> DataFrame:
     n = _both_ways(edges).where(F.col("v") < F.col("u"))
     smallest = n.groupBy("u").agg(F.min("v").alias("m"))
-    rewired = (_attach_smallest(n, smallest, hot_share, min_hot_rows)
+    rewired = (_attach_smallest(n, smallest, hot_share, min_hot_rows, 2 * edge_count)
                .where(F.col("v") != F.col("m"))
                .select(F.col("v").alias("a"), F.col("m").alias("b")))
     to_center = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return rewired.union(to_center).distinct()
 
 
-def _unsettled(edges: DataFrame) -> int:
-    """1 if some edge keeps the graph from being a forest of stars around minimal nodes, else 0.
+def _settle_check(edges: DataFrame) -> tuple[int, int]:
+    """Nodes that keep the graph from being a forest of stars around minimal nodes, and the edge count.
 
     In such a forest every node is either a leaf with exactly one edge to
     its center or a center that is never a leaf; one aggregation per node
-    checks both.
+    checks both, and its leaf roles add up to the number of edges.
     """
     roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("_leaf"), F.lit(0).alias("_center")) \
         .union(edges.select(F.col("b").alias("node"), F.lit(0), F.lit(1)))
     per_node = roles.groupBy("node").agg(F.sum("_leaf").alias("_leaf"), F.max("_center").alias("_center"))
-    bad = per_node.where((F.col("_leaf") > 1) | ((F.col("_leaf") == 1) & (F.col("_center") == 1)))
-    return bad.limit(1).count()
+    bad = (F.col("_leaf") > 1) | ((F.col("_leaf") == 1) & (F.col("_center") == 1))
+    row = per_node.agg(F.count_if(bad).alias("bad"), F.sum("_leaf").alias("edges")).first()
+    return int(row["bad"]), int(row["edges"] or 0)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -86,10 +89,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                .where(F.col("a") != F.col("b")).distinct())
     loops = edges.select(F.col(src).alias("node")).where(F.col(src) == F.col(dst))
     current = current.checkpoint()
+    edge_count = current.count()
     for _ in range(max_rounds):
-        current = _large_star(_small_star(current, hot_share, min_hot_rows),
-                              hot_share, min_hot_rows).checkpoint()
-        if _unsettled(current) == 0:
+        rewired = _small_star(current, hot_share, min_hot_rows, edge_count)
+        # Small-star keeps the number of edges or lowers it, so the bound holds.
+        current = _large_star(rewired, hot_share, min_hot_rows, edge_count).checkpoint()
+        unsettled, edge_count = _settle_check(current)
+        if unsettled == 0:
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

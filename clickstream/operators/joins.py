@@ -5,7 +5,7 @@
   in full); beyond the limits it falls back to a shuffle join.
 * ``join_salted`` spreads hot keys of the large side over several tasks:
   keys holding at least a set share of the rows (so there are at most
-  ``1 / hot_share`` of them, a bounded broadcast) get a random salt, and the
+  ``1 / hot_share`` of them, a bounded literal map) get a salt, and the
   other side's rows for those keys are replicated once per salt.
 * ``cogroup`` gathers both sides per key; ``join_anti`` returns distinct
   keys of one side missing from the other.
@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,30 +68,43 @@ def join_anti(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
                      F.col(left_key) == F.col("_anti_key"), "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.001,
-             min_hot_rows: int = 1_000_000) -> DataFrame:
+def hot_key_salts(df: DataFrame, key: str, hot_share: float = 0.001,
+                  min_hot_rows: int = 1_000_000, rows_bound: int | None = None) -> dict:
     """Keys of ``df`` holding at least ``hot_share`` of its rows (and ``min_hot_rows``).
 
-    Returns ``_hot_key`` and ``_salts``, the number of splits that brings each
-    hot key down to about one share. At most ``1 / hot_share`` keys qualify,
-    which bounds the result for a broadcast.
+    Returns each hot key with the number of splits that brings it down to
+    about one share. At most ``1 / hot_share`` keys qualify, so the result is
+    small by construction; when the table is smaller than the threshold no
+    key can qualify and only the row count is computed -- or nothing at all
+    when a known ``rows_bound`` on the row count is already below it.
     """
-    counts = df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    threshold = F.greatest(F.lit(float(min_hot_rows)), total * F.lit(hot_share))
-    return counts.where(F.col("_rows") >= threshold).select(
-        "_hot_key", F.ceil(F.col("_rows") / threshold).cast("int").alias("_salts"))
+    if rows_bound is not None and rows_bound < min_hot_rows:
+        return {}
+    total = df.count()
+    threshold = max(float(min_hot_rows), total * hot_share)
+    if total < threshold:
+        return {}
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") >= F.lit(threshold)).collect()
+    return {r[key]: int(math.ceil(r["_rows"] / threshold)) for r in hot}
+
+
+def salt_map(salts: dict) -> Column:
+    """The hot-key table as a literal map column from key to number of salts."""
+    return F.create_map(*[F.lit(x) for kv in salts.items() for x in kv])
 
 
 def join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "inner", hot_share: float = 0.001,
                 min_hot_rows: int = 1_000_000, seed: int = 7,
-                salt_columns: list[str] | None = None) -> DataFrame:
+                salt_columns: list[str] | None = None,
+                rows_bound: int | None = None) -> DataFrame:
     """Equi-join whose hot left keys are split over several tasks.
 
-    ``how`` is ``inner`` or ``left``. Each hot left row gets one random salt
-    in ``[0, salts)`` and each right row of a hot key is repeated for every
-    salt, so every left row still meets every matching right row exactly once.
+    ``how`` is ``inner`` or ``left``. Each hot left row gets one salt in
+    ``[0, salts)`` and each right row of a hot key is repeated for every
+    salt, so every left row still meets every matching right row exactly
+    once. Without hot keys this is a plain join.
 
     The salt is drawn from a generator seeded per input partition, so a
     retried task reproduces it as long as the left side is read in a fixed
@@ -100,22 +115,19 @@ def join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """
     if how not in ("inner", "left"):
         raise ValueError("join_salted supports inner and left joins")
-    hot = F.broadcast(hot_keys(left, left_key, hot_share, min_hot_rows))
+    salts = hot_key_salts(left, left_key, hot_share, min_hot_rows, rows_bound)
+    if not salts:
+        return left.join(right, F.col(left_key) == F.col(right_key), how)
+    splits = F.try_element_at(salt_map(salts), F.col(left_key))
     if salt_columns:
-        salt = F.pmod(F.xxhash64(*salt_columns, F.lit(seed)), F.col("_salts")).cast("int")
+        salt = F.pmod(F.xxhash64(*salt_columns, F.lit(seed)), splits).cast("int")
     else:
-        salt = F.floor(F.rand(seed) * F.col("_salts")).cast("int")
-    salted_left = (
-        left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(salt))
-        .drop("_hot_key", "_salts")
-    )
-    salted_right = (
-        right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
-        .withColumn("_rsalt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
-                                         .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
-        .drop("_hot_key", "_salts")
-    )
+        salt = F.floor(F.rand(seed) * splits).cast("int")
+    salted_left = left.withColumn("_salt", F.when(splits.isNull(), F.lit(0)).otherwise(salt))
+    right_splits = F.try_element_at(salt_map(salts), F.col(right_key))
+    salted_right = right.withColumn(
+        "_rsalt", F.explode(F.when(right_splits.isNull(), F.array(F.lit(0)))
+                            .otherwise(F.sequence(F.lit(0), right_splits - 1))))
     cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt"))
     return salted_left.join(salted_right, cond, how).drop("_salt", "_rsalt")
 

@@ -61,8 +61,9 @@ def test_salted_left_join_keeps_unmatched_rows_once(spark):
     salted = joins.join_salted(left, right, "k", "rk", how="left", hot_share=0.1, min_hot_rows=5)
     plain = left.join(right, F.col("k") == F.col("rk"), "left")
     assert rows(salted) == rows(plain)
-    hot = joins.hot_keys(left, "k", hot_share=0.1, min_hot_rows=5).collect()
-    assert [(r._hot_key, r._salts >= 2) for r in hot] == [("hot", True)]
+    hot = joins.hot_key_salts(left, "k", hot_share=0.1, min_hot_rows=5)
+    assert list(hot) == ["hot"] and hot["hot"] >= 2
+    assert joins.hot_key_salts(left, "k", hot_share=0.1, min_hot_rows=10_000) == {}
 
 
 def test_fits_broadcast_reads_a_bounded_prefix(spark):
