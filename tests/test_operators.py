@@ -144,3 +144,24 @@ def test_chunked_bags_split_hot_keys_and_keep_every_row(spark):
              for r in analytics.user_view_bags(df).collect()}
     for user, parts in per_user.items():
         assert sorted(tuple(v) for p in parts for v in p.views) == whole[user]
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    # Made-up rows: one key holds 90% of the left side.
+    left = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 9, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
+        "id")
+    right = spark.createDataFrame([("hot", "h")] + [(str(i), "c") for i in range(9, 20000, 10)],
+                                  "rk string, w string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = joins.join_salted(left, right, "k", "rk", hot_share=0.01, min_hot_rows=100)
+        sizes = [r["count"] for r in salted.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        plain = left.join(right, F.col("k") == F.col("rk"))
+        plain_sizes = [r["count"] for r in plain.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        assert sum(sizes) == sum(plain_sizes) == 18000 + 2000
+        assert max(plain_sizes) >= 18000 and max(sizes) < 18000 / 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickstream.plans import analytics, jobs, loading, ratings
+from clickstream.plans import analytics, approximate, jobs, loading, ratings
 
 
 def plan(df) -> str:
@@ -36,12 +36,23 @@ def test_pre_aggregation_before_join(spark, sf001):
     assert "HashAggregate" in text[join_at:], "both join inputs should be aggregated first"
 
 
-@pytest.mark.parametrize("build", [
-    jobs.links_per_user, jobs.revenue_per_user, jobs.distinct_stats, jobs.views_by_term,
-    jobs.wide_key_totals, loading.quarantine_view_lines, loading.decode_page_links_job,
-    analytics.link_target_counts_job, analytics.user_sessions_job, ratings.ratings_join_rows_job,
-])
+def dataset_jobs():
+    """Every read-only dataset-level job of the plan modules."""
+    found = []
+    for module in (jobs, loading, analytics, ratings, approximate):
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            if not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
+                continue
+            if module is jobs and name != "finish" or name.endswith("_job"):
+                found.append(pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[1]}.{name}"))
+    return found
+
+
+@pytest.mark.parametrize("build", dataset_jobs())
 def test_no_python_udf(spark, sf001, build):
-    text = plan(build(spark, sf001))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
+    df = build(spark, sf001)
+    text = plan(df)
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
+                   "MapInPandas"):
         assert marker not in text
