@@ -93,7 +93,7 @@ def group_collect_chunked(df: DataFrame, key: str, fields: list[str], alias: str
 
     salts = hot_key_salts(df, key, hot_share, min_hot_rows)
     if salts:
-        splits = F.try_element_at(salt_map(salts), F.col(key))
+        splits = F.try_element_at(salt_map(salts, df.schema[key].dataType.simpleString()), F.col(key))
         chunk = F.when(splits.isNull(), F.lit(0)).otherwise(F.floor(F.rand(seed) * splits).cast("int"))
     else:
         chunk = F.lit(0)

@@ -89,9 +89,10 @@ def hot_key_salts(df: DataFrame, key: str, hot_share: float = 0.001,
     return {r[key]: int(math.ceil(r["_rows"] / threshold)) for r in hot}
 
 
-def salt_map(salts: dict) -> Column:
-    """The hot-key table as a literal map column from key to number of salts."""
-    return F.create_map(*[F.lit(x) for kv in salts.items() for x in kv])
+def salt_map(salts: dict, key_type: str) -> Column:
+    """The hot-key table as a literal map column from key (of ``key_type``) to number of salts."""
+    entries = [c for k, n in salts.items() for c in (F.lit(k).cast(key_type), F.lit(n))]
+    return F.create_map(*entries)
 
 
 def join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -118,13 +119,14 @@ def join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     salts = hot_key_salts(left, left_key, hot_share, min_hot_rows, rows_bound)
     if not salts:
         return left.join(right, F.col(left_key) == F.col(right_key), how)
-    splits = F.try_element_at(salt_map(salts), F.col(left_key))
+    key_type = left.schema[left_key].dataType.simpleString()
+    splits = F.try_element_at(salt_map(salts, key_type), F.col(left_key))
     if salt_columns:
         salt = F.pmod(F.xxhash64(*salt_columns, F.lit(seed)), splits).cast("int")
     else:
         salt = F.floor(F.rand(seed) * splits).cast("int")
     salted_left = left.withColumn("_salt", F.when(splits.isNull(), F.lit(0)).otherwise(salt))
-    right_splits = F.try_element_at(salt_map(salts), F.col(right_key))
+    right_splits = F.try_element_at(salt_map(salts, key_type), F.col(right_key).cast(key_type))
     salted_right = right.withColumn(
         "_rsalt", F.explode(F.when(right_splits.isNull(), F.array(F.lit(0)))
                             .otherwise(F.sequence(F.lit(0), right_splits - 1))))

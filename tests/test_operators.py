@@ -165,3 +165,15 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_rating_join_matches_plain_join(spark, sf001):
+    from clickstream.plans import ratings
+
+    r, t = tables.ratings(spark, sf001), tables.tracks(spark, sf001)
+    salted = ratings.ratings_join_rows(r, t, hot_share=0.01, min_hot_rows=10)
+    plain = r.join(t, "track_id").select("track_id", "rating", "title")
+    from tests.compare import same_rows, spark_rows
+
+    ok, why = same_rows(spark_rows(salted), spark_rows(plain))
+    assert ok, why
