@@ -36,7 +36,7 @@ _MALFORMED_ENTRY = "(?:^|(?<=\x03))[^\x03\x04]*\x04*(?=\x03|$)"
 
 
 def _strip_trailing(text: Column, sep: str) -> Column:
-    return F.regexp_replace(text, sep + "+$", "")
+    return F.rtrim(text, F.lit(sep))
 
 
 def _split_parts(text: Column, sep: str) -> Column:
