@@ -314,16 +314,17 @@ def wide_measures_only(wide: DataFrame) -> DataFrame:
 # Reports keyed by user, computed together for runs of many reports.
 
 ROLLUP_REPORTS = ("links_per_user", "revenue_per_user", "actions_per_user",
-                  "unregistered_users", "daypart_counts", "highest_value_page_per_user")
+                  "unregistered_users", "daypart_counts", "highest_value_page_per_user",
+                  "global_totals", "all_user_names")
 
 
 def user_rollup(views: DataFrame) -> DataFrame:
-    """One row per page-view user with the measures of six per-user reports.
+    """One row per page-view user with the measures of the reports in ``ROLLUP_REPORTS``.
 
     Rows are grouped first by ``(user_name, action)``, combining every other
     measure there, then by ``user_name``, where the number of rows is the
     number of distinct actions. One scan and two map-side-combined shuffles
-    replace six separate scans and aggregations; the first shuffle also
+    replace a scan and an aggregation per report; the first shuffle also
     spreads a hot user over its distinct actions.
     """
     with_term = (F.col("user_name") != F.lit("")) & (F.col("query_term") != F.lit(""))
@@ -334,6 +335,8 @@ def user_rollup(views: DataFrame) -> DataFrame:
         F.count_if(morning).alias("_morning"),
         F.count_if(~morning).alias("_afternoon"),
         F.max(F.when(with_term, revenue())).alias("_max_term_revenue"),
+        F.sum(timespent()).alias("_time"),
+        F.count_if(revenue() != F.lit(0)).alias("_nonzero"),
     )
     return per_action.groupBy("user_name").agg(
         F.sum("_links").cast("long").alias("link_count"),
@@ -342,11 +345,26 @@ def user_rollup(views: DataFrame) -> DataFrame:
         F.sum("_morning").alias("morning"),
         F.sum("_afternoon").alias("afternoon"),
         F.max("_max_term_revenue").alias("max_term_revenue"),
+        F.sum("_time").cast("long").alias("total_time"),
+        F.sum("_nonzero").alias("nonzero_revenue_views"),
     )
 
 
-def from_user_rollup(rollup: DataFrame, report: str, users: DataFrame | None = None) -> DataFrame:
-    """One of ``ROLLUP_REPORTS`` from ``user_rollup`` (the user records for the two that join them)."""
+def from_user_rollup(rollup: DataFrame, report: str, users: DataFrame | None = None,
+                     wide_names: DataFrame | None = None) -> DataFrame:
+    """One of ``ROLLUP_REPORTS`` from ``user_rollup``.
+
+    ``users`` (user records) is needed by the two reports that join them and
+    ``wide_names`` (wide-row first fields) by ``all_user_names``.
+    """
+    if report == "global_totals":
+        return rollup.agg(F.sum("total_time").cast("long").alias("total_time"),
+                          F.try_divide(F.sum("revenue"), F.sum("nonzero_revenue_views"))
+                          .alias("avg_revenue"))
+    if report == "all_user_names":
+        if wide_names is None:
+            raise ValueError("all_user_names needs the wide-row names")
+        return all_user_names(rollup.select("user_name"), wide_names)
     if report == "links_per_user":
         return rollup.where(F.col("link_count") > 0).select("user_name", "link_count")
     if report == "actions_per_user":

@@ -70,10 +70,11 @@ def workload_reports(t: DatasetTables, split: DataFrame,
         "q05_unregistered_users": lambda: reports.from_user_rollup(rollup, "unregistered_users", users),
         "q06_time_per_visit": lambda: reports.time_per_visit(t.views),
         "q07_daypart_counts": lambda: reports.from_user_rollup(rollup, "daypart_counts"),
-        "q08_global_totals": lambda: reports.global_totals(t.views),
+        "q08_global_totals": lambda: reports.from_user_rollup(rollup, "global_totals"),
         "q09_views_by_term": lambda: reports.views_by_term(t.views),
         "q10_views_by_term_revenue": lambda: reports.views_by_term_revenue(t.views),
-        "q11_all_user_names": lambda: reports.all_user_names(t.views, t.wide_names),
+        "q11_all_user_names": lambda: reports.from_user_rollup(rollup, "all_user_names",
+                                                               wide_names=t.wide_names),
         "q12a_highest_value_page_per_user": lambda: reports.split_report(split, reports.SPLIT_BY_USER),
         "q12b_total_timespent_per_term": lambda: reports.split_report(split, reports.SPLIT_BY_TERM),
         "q12c_queries_per_action": lambda: reports.split_report(split, reports.SPLIT_BY_ACTION),
@@ -115,8 +116,8 @@ def run_reports(spark: SparkSession, root: str, output: str | None = None,
                 fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Run the nineteen workload reports over ``root`` and write them all under ``output``.
 
-    The three split reports share one aggregation and five per-user reports
-    share another (``reports.user_rollup``); both are persisted, computed
+    The three split reports share one aggregation and seven others share a
+    per-user rollup (``reports.user_rollup``); both are persisted, computed
     once before the reports start, and released at the end. ``fmt`` is
     ``parquet`` (default, lossless) or ``text`` (the log's delimited format,
     nested values encoded; NULL is written blank).

@@ -153,11 +153,16 @@ def test_user_rollup_matches_separate_reports(g, spark, sf001):
     for views, users in [(g["views"], g["users"]),
                          (tables.page_views(spark, sf001), tables.users(spark, sf001))]:
         rollup = reports.user_rollup(views)
+        names = golden.wide_names(spark)
         for name in reports.ROLLUP_REPORTS:
             single = getattr(reports, name)
-            expected = single(views, users) if name in ("revenue_per_user", "unregistered_users") \
-                else single(views)
-            got = reports.from_user_rollup(rollup, name, users)
+            if name in ("revenue_per_user", "unregistered_users"):
+                expected = single(views, users)
+            elif name == "all_user_names":
+                expected = single(views, names)
+            else:
+                expected = single(views)
+            got = reports.from_user_rollup(rollup, name, users, names)
             norm = lambda df: sorted(tuple(sorted(x.items()) if isinstance(x, dict) else
                                            (round(x, 6) if isinstance(x, float) else x) for x in r)
                                      for r in df.collect())

@@ -59,3 +59,31 @@ def test_text_run_reads_back_with_the_loaders(spark, sf001, scratch):
     expected = {r.user_name: {k: str(v) for k, v in r.counts.items()}
                 for r in jobs.daypart_counts(spark, sf001).collect()}
     assert decoded == expected
+
+
+def test_run_results_equal_the_standalone_reports(spark, sf001, scratch):
+    from tests.compare import same_rows, spark_rows
+
+    standalone = {
+        "q01_links_per_user": jobs.links_per_user, "q02_power_user_views": jobs.power_user_views,
+        "q03_revenue_per_user": jobs.revenue_per_user, "q04_actions_per_user": jobs.actions_per_user,
+        "q05_unregistered_users": jobs.unregistered_users, "q06_time_per_visit": jobs.time_per_visit,
+        "q07_daypart_counts": jobs.daypart_counts, "q08_global_totals": jobs.global_totals,
+        "q09_views_by_term": jobs.views_by_term, "q10_views_by_term_revenue": jobs.views_by_term_revenue,
+        "q11_all_user_names": jobs.all_user_names,
+        "q12a_highest_value_page_per_user": jobs.highest_value_page_per_user,
+        "q12b_total_timespent_per_term": jobs.total_timespent_per_term,
+        "q12c_queries_per_action": jobs.queries_per_action, "q13_views_with_phone": jobs.views_with_phone,
+        "q14_sorted_user_views": jobs.sorted_user_views, "q15_distinct_stats": jobs.distinct_stats,
+        "q16_ordered_revenue": jobs.ordered_revenue, "q17_wide_key_totals": jobs.wide_key_totals,
+    }
+    out = os.path.join(scratch, "compare")
+    runs.run_reports(spark, sf001, out)
+    manifest = {r.report: r.path for r in latest_complete_run(spark, out).collect()}
+    assert set(manifest) == set(standalone)
+    for name, job in standalone.items():
+        written = spark.read.parquet(manifest[name])
+        expected = job(spark, sf001)
+        assert written.columns == expected.columns, name
+        ok, why = same_rows(spark_rows(written), spark_rows(expected))
+        assert ok, f"{name}: {why}"
