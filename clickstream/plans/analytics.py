@@ -199,9 +199,10 @@ _VIEW_FIELDS = ["action", "timespent", "query_term", "ip_addr", "day_second", "e
 
 
 def user_view_bags(views: DataFrame) -> DataFrame:
-    """Each user's views gathered into one bag, with its size."""
+    """Each user's views gathered into one bag, with its size; elements sorted, so runs agree."""
     bags = group_collect(views, ["user_name"], _VIEW_FIELDS, "views")
-    return bags.select("user_name", F.size("views").cast("long").alias("view_count"), "views")
+    return bags.select("user_name", F.size("views").cast("long").alias("view_count"),
+                       F.array_sort("views").alias("views"))
 
 
 def user_view_bag_chunks(views: DataFrame, hot_share: float = 0.001,
@@ -213,14 +214,16 @@ def user_view_bag_chunks(views: DataFrame, hot_share: float = 0.001,
     """
     chunks = group_collect_chunked(views, "user_name", _VIEW_FIELDS, "views", hot_share, min_hot_rows)
     return chunks.select("user_name", "chunk", F.size("views").cast("long").alias("view_count"),
-                         "views")
+                         F.array_sort("views").alias("views"))
 
 
 def user_view_cogroup(views: DataFrame, users: DataFrame) -> DataFrame:
-    """For each name in views or records: the bag of its views and the bag of its records."""
-    return cogroup(views, users, "user_name", "name",
+    """For each name in views or records: the bag of its views and the bag of its records (sorted)."""
+    bags = cogroup(views, users, "user_name", "name",
                    ["action", "timespent", "query_term", "estimated_revenue"],
                    ["phone", "address", "city", "state", "zip"], "views", "records", "user_name")
+    return bags.select("user_name", F.array_sort("views").alias("views"),
+                       F.array_sort("records").alias("records"))
 
 
 def sorted_revenues_per_user(views: DataFrame) -> DataFrame:
