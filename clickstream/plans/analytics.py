@@ -17,7 +17,7 @@ from clickstream.functions.nested import bag_maps, map_text_lookup
 from clickstream.functions.text import nullable_int
 from clickstream.operators.aggregates import group_collect, group_collect_chunked, sort_within_group
 from clickstream.operators.graph import connected_components
-from clickstream.operators.joins import cogroup
+from clickstream.operators.joins import cogroup, join_replicated
 from clickstream.operators.relational import subtract_rows
 from clickstream.operators.sessions import sessionize
 from clickstream.plans.reports import revenue, timespent
@@ -107,6 +107,27 @@ def term_daypart_counts(views: DataFrame) -> DataFrame:
     )
 
 
+def power_user_activity(views: DataFrame, power_users: DataFrame) -> DataFrame:
+    """Views, time and revenue of each power-user record's name (zero when it has no views).
+
+    Page views are reduced to one row per user and then to the power-user
+    names (a semi join against the small, size-checked record list), so the
+    final join pairs two small tables.
+    """
+    records = power_users.select("name", "phone")
+    per_user = views.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.sum(timespent()).cast("long").alias("total_time"),
+        F.sum(revenue()).alias("total_revenue"))
+    names = records.select(F.col("name").alias("_name")).distinct()
+    active = join_replicated(per_user, names, F.col("user_name") == F.col("_name"), how="left_semi")
+    joined = records.join(active, F.col("name") == F.col("user_name"), "left")
+    return joined.select("name", "phone",
+                         F.coalesce("views", F.lit(0)).alias("views"),
+                         F.coalesce("total_time", F.lit(0)).cast("long").alias("total_time"),
+                         F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"))
+
+
 def link_targets(views: DataFrame) -> DataFrame:
     """One row per link map with key ``b``: the viewing user and the target.
 
@@ -269,6 +290,12 @@ def term_daypart_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return term_daypart_counts(tables.page_views(spark, root))
 
 
+def power_user_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Activity of each power-user record's name."""
+    return power_user_activity(tables.page_views(spark, root),
+                               tables.users(spark, root, schemas.POWER_USERS))
+
+
 def link_target_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Link-target appearance counts and distinct users."""
     return link_target_counts(tables.page_views(spark, root))
