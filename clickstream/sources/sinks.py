@@ -17,7 +17,7 @@ from clickstream.functions.nested import encode_bag, encode_map
 
 # Characters that cannot appear inside a field of a text line: the field
 # separator and line breaks.
-_UNWRITABLE = "[\x01\r\n]"
+_UNWRITABLE = ["\x01", "\r", "\n"]
 
 MANIFEST_SCHEMA = "report string, row_count bigint, path string, run string"
 
@@ -56,7 +56,7 @@ def encode_lines(df: DataFrame, check: bool = True) -> DataFrame:
     fields = [field_text(f.name, f.dataType) for f in df.schema.fields]
     line = F.concat_ws(schemas.FIELD_SEP, *fields)
     if check and fields:
-        bad = reduce(lambda a, b: a | b, [f.rlike(_UNWRITABLE) for f in fields])
+        bad = reduce(lambda a, b: a | b, [f.contains(ch) for f in fields for ch in _UNWRITABLE])
         line = F.when(bad, F.raise_error(F.concat(F.lit("value not writable as a text field: "),
                                                   F.to_json(F.struct(*fields))))).otherwise(line)
     return df.select(line.alias("value"))
