@@ -8,13 +8,14 @@ set. ``sinks.latest_complete_run`` finds the newest complete run.
 
 Row counts come from ``DataFrame.observe`` during each write. Reports are
 submitted from a few driver threads so that small reports share the
-cluster with large ones; any failure fails the run.
+cluster with large ones; any failure fails the run, and reports not yet
+started are cancelled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -106,8 +107,18 @@ def write_results(spark: SparkSession, output: str, results: dict[str, Callable[
             n = write_table(df, path, fmt=fmt)
         return name, (n, path)
 
+    done: dict[str, tuple[int, str]] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        counts = dict(pool.map(write_one, list(results)))
+        futures = [pool.submit(write_one, name) for name in results]
+        try:
+            for future in as_completed(futures):
+                name, count = future.result()
+                done[name] = count
+        except BaseException:
+            for future in futures:
+                future.cancel()
+            raise
+    counts = {name: done[name] for name in results}
     write_manifest(spark, folder, run, counts)
     return spark.createDataFrame([(name, n) for name, (n, _) in counts.items()], RESULT_SCHEMA)
 

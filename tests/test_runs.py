@@ -87,3 +87,25 @@ def test_run_results_equal_the_standalone_reports(spark, sf001, scratch):
         assert written.columns == expected.columns, name
         ok, why = same_rows(spark_rows(written), spark_rows(expected))
         assert ok, f"{name}: {why}"
+
+
+def test_failed_run_leaves_no_manifest(spark, data_dir, scratch):
+    import shutil
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    source = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(scratch, "dataset")
+    os.makedirs(root)
+    for name in os.listdir(source):
+        if name != "page_views.parquet":
+            shutil.copy(os.path.join(source, name), os.path.join(root, name))
+    views = spark.read.parquet(os.path.join(source, "page_views.parquet"))
+    # Made-up corruption: one revenue value that is not a number.
+    first = views.limit(1).withColumn("estimated_revenue", F.lit("not-a-number"))
+    first.union(views).write.parquet(os.path.join(root, "page_views.parquet"))
+    out = os.path.join(scratch, "reports")
+    with pytest.raises(Exception):
+        runs.run_reports(spark, root, out)
+    assert glob.glob(os.path.join(out, "run-*", "_manifest")) == []
