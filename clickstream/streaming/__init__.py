@@ -7,7 +7,8 @@ batch without losing or recounting rows:
 * row outputs (loaded lines, new unregistered names) go to Spark's file
   sink, which commits each batch exactly once through its metadata log;
 * running totals keep their state in the state store and, after each
-  batch, write the keys that changed to ``<output>/batch_id=<n>``. A
-  replayed batch overwrites its own folder, so the write is idempotent,
-  and ``running_totals`` reads the latest value of every key.
+  batch, write the keys that changed to a new folder under
+  ``<output>/batch_id=<n>``. A batch replayed after a restart writes the
+  same totals again, so ``running_totals``, which reads the latest value
+  of every key, is unaffected; nothing is overwritten or removed.
 """

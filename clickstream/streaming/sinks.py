@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,16 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str,
     """Run a streaming aggregation, writing each batch's changed keys under ``output``.
 
     ``finalize`` turns the changed rows of a batch into the rows to store
-    (for example, joining them with a static table).
+    (for example, joining them with a static table). Each attempt at a batch
+    writes a new folder, ``batch_id=<n>/attempt=<id>``; a batch replayed
+    after a restart carries the same totals, so extra attempts change
+    nothing in ``running_totals`` and no earlier output is ever removed.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = finalize(batch) if finalize else batch
-        rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(
+            f"{output.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
