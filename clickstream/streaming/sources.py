@@ -25,9 +25,9 @@ def folder_stream(spark: SparkSession, folder: str, schema: str,
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jpath).isDirectory()
+    """True when the Parquet table at ``path`` is a folder of files rather than one file."""
+    files = spark.read.parquet(path).inputFiles()
+    return not (len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")))
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: str,
