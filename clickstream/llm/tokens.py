@@ -48,7 +48,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         split = [_pieces(text or "") for text in texts]
-        new = set().union(*split) - self.known.keys()
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = set().union(*split)
