@@ -4,7 +4,8 @@ A spaced seed is a fixed mask over a window of words: only the words at its
 positions are hashed, so a window still matches when the others were
 substituted. Seeds of the benchmark and of the documents are joined, and
 every hit is verified by laying the item over the document at that place:
-``PASSAGE_WORDS`` words in a row must agree in all but ``SUBSTITUTED``.
+``PASSAGE_WORDS`` words in a row must agree in all but ``SUBSTITUTED``, where
+words that a document's end cuts off count as substituted.
 
 Words are runs of letters and digits in lower case. Everything runs as
 DataFrame functions.
