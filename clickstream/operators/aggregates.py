@@ -9,7 +9,7 @@ combines it map-side before the shuffle, which keeps hot keys cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Keys = list[str | Column]
@@ -80,25 +80,20 @@ def group_collect(df: DataFrame, keys: Keys, fields: list[str], alias: str) -> D
 
 
 def group_collect_chunked(df: DataFrame, key: str, fields: list[str], alias: str,
-                          hot_share: float = 0.001, min_hot_rows: int = 1_000_000,
-                          seed: int = 11) -> DataFrame:
-    """Per key, its rows as one or more bags (``chunk``, ``alias``) of bounded size.
-
-    Keys holding at least ``hot_share`` of the rows (and ``min_hot_rows``)
-    are split at random into chunks of about that share; every other key
-    keeps one bag, chunk 0. No bag, and so no task, holds more than about
-    ``max(hot_share * rows, min_hot_rows)`` rows, however skewed the keys.
+                          chunk_rows: int = 100_000) -> DataFrame:
+    """Per key, its rows as bags (``chunk``, ``alias``) of at most ``chunk_rows`` rows.
+
+    A key's rows are numbered within each input partition and cut every
+    ``chunk_rows`` rows, so bags are bounded and spread over tasks at any
+    table size, however skewed the keys. ``chunk`` tells a key's bags apart.
     """
-    from clickstream.operators.joins import hot_key_salts, salt_map
-
-    salts = hot_key_salts(df, key, hot_share, min_hot_rows)
-    if salts:
-        splits = F.try_element_at(salt_map(salts, df.schema[key].dataType.simpleString()), F.col(key))
-        chunk = F.when(splits.isNull(), F.lit(0)).otherwise(F.floor(F.rand(seed) * splits).cast("int"))
-    else:
-        chunk = F.lit(0)
-    tagged = df.withColumn("chunk", chunk)
-    return tagged.groupBy(key, "chunk").agg(F.collect_list(F.struct(*fields)).alias(alias))
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("_part", F.shiftright("_row", 33))
+    place = F.row_number().over(Window.partitionBy(key, "_part").orderBy("_row"))
+    cut = F.floor((place - 1) / chunk_rows)
+    tagged = numbered.withColumn("_cut", cut)
+    bags = tagged.groupBy(key, "_part", "_cut").agg(F.collect_list(F.struct(*fields)).alias(alias))
+    return bags.select(key, (F.shiftleft("_part", 32) + F.col("_cut")).alias("chunk"), alias)
 
 
 def sort_within_group(df: DataFrame, keys: Keys, value: Column | str, alias: str) -> DataFrame:

@@ -226,14 +226,13 @@ def user_view_bags(views: DataFrame) -> DataFrame:
                        F.array_sort("views").alias("views"))
 
 
-def user_view_bag_chunks(views: DataFrame, hot_share: float = 0.001,
-                         min_hot_rows: int = 1_000_000) -> DataFrame:
-    """Each user's views as bags of bounded size: one bag per ordinary user, several for a hot one.
+def user_view_bag_chunks(views: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """Each user's views as bags of at most ``chunk_rows`` views.
 
     The scalable form of ``user_view_bags``: the union of a user's chunks is
     that user's bag, and ``view_count`` counts the chunk's elements.
     """
-    chunks = group_collect_chunked(views, "user_name", _VIEW_FIELDS, "views", hot_share, min_hot_rows)
+    chunks = group_collect_chunked(views, "user_name", _VIEW_FIELDS, "views", chunk_rows)
     return chunks.select("user_name", "chunk", F.size("views").cast("long").alias("view_count"),
                          F.array_sort("views").alias("views"))
 

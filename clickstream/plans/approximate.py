@@ -1,8 +1,10 @@
 """Approximate summaries and sampling of page views.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``)
+The table's distinct count uses Spark's HyperLogLog++ sketch (``approx_count_distinct``)
 and percentiles its quantile summary (``percentile_approx``); both merge
 per-partition sketches, so memory stays fixed however large the input.
+Distinct users per term are counted exactly in two stages: most terms have
+few users, for which a sketch is both larger and less accurate.
 Frequent terms are found with an exact distributed count (combined
 map-side), which meets any error bound, compared with a threshold taken
 from a scalar subquery.
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.functions.text import nullable_double
+from clickstream.operators.aggregates import group_count_distinct
 from clickstream.sources import tables
 
 # Relative standard deviation of the distinct-count sketches.
@@ -27,10 +30,10 @@ def approx_distinct_viewers(views: DataFrame, rsd: float = DISTINCT_RSD / 2) ->
     return views.agg(F.approx_count_distinct("user_name", rsd).cast("double").alias("distinct_users"))
 
 
-def approx_distinct_users_per_term(views: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per query term, the estimated number of distinct users."""
-    return views.groupBy("query_term").agg(
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("distinct_users"))
+def approx_distinct_users_per_term(views: DataFrame) -> DataFrame:
+    """Per query term, the number of distinct users."""
+    counted = group_count_distinct(views, ["query_term"], "user_name", "distinct_users")
+    return counted.withColumn("distinct_users", F.col("distinct_users").cast("double"))
 
 
 def approx_revenue_percentiles(views: DataFrame,
@@ -52,8 +55,13 @@ def approx_top_terms(views: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_page_views(raw_views: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each stored row kept independently with probability ``fraction``."""
-    return raw_views.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each stored row kept independently with probability ``fraction``.
+
+    The draw is a hash of the row's place in its Parquet file, so one seed
+    gives the same rows however the files are split over tasks.
+    """
+    draw = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return raw_views.where(F.shiftrightunsigned(draw, 32) < int(fraction * 2**32))
 
 
 # Dataset-level jobs.

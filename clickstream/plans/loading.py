@@ -43,15 +43,21 @@ def write_view_line_outcomes(lines: DataFrame, output: str) -> int:
     return int(observation.get["rows"])
 
 
+def _written_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """A written load, with its schema given, so that a load of no lines reads back too."""
+    schema = view_line_outcomes(spark.createDataFrame([], "value string")).schema
+    return spark.read.schema(schema).parquet(output)
+
+
 def read_loaded(spark: SparkSession, output: str) -> DataFrame:
     """The typed page views of a written load."""
-    return (spark.read.parquet(output).where(F.col("outcome") == F.lit(LOADED))
+    return (_written_outcomes(spark, output).where(F.col("outcome") == F.lit(LOADED))
             .select(*schemas.PAGE_VIEW_COLUMNS))
 
 
 def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
     """The rejected lines, with reasons, of a written load."""
-    return (spark.read.parquet(output).where(F.col("outcome") == F.lit(QUARANTINED))
+    return (_written_outcomes(spark, output).where(F.col("outcome") == F.lit(QUARANTINED))
             .select("value", "reason"))
 
 

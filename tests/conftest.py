@@ -27,11 +27,10 @@ def spark():
         .appName("clickstream-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickstream-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickstream-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

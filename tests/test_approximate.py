@@ -58,3 +58,24 @@ def test_sample_is_bounded_repeatable_and_a_sub_multiset(spark, data_dir):
     assert rows == Counter(tuple(r) for r in approximate.sample_page_views(raw, 0.01, seed=5).collect())
     source = Counter(tuple(r) for r in raw.collect())
     assert all(source[r] >= c for r, c in rows.items())
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_dir):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    try:
+        for size in ("64k", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            raw = tables.read_table(spark, f"{data_dir}/sf0.01", "page_views")
+            samples.append(Counter(tuple(r) for r in approximate.sample_page_views(raw, 0.05).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1] and samples[0]
+
+
+def test_terms_with_few_users_are_counted_exactly(spark):
+    # Made-up views: term k has 5 to 19 users.
+    views = spark.range(3000).selectExpr("cast(id as string) query_term", "explode(sequence(1, 5 + int(id % 15))) u") \
+        .selectExpr("query_term", "concat('user', query_term, '-', u) user_name")
+    got = approximate.approx_distinct_users_per_term(views).collect()
+    assert all(r.distinct_users == 5 + int(r.query_term) % 15 for r in got) and len(got) == 3000

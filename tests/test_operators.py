@@ -134,11 +134,11 @@ def test_chunked_bags_split_hot_keys_and_keep_every_row(spark):
     df = spark.createDataFrame(rows_in, "user_name string, action string, timespent string, "
                                "query_term string, ip_addr string, day_second string, "
                                "estimated_revenue string")
-    chunks = analytics.user_view_bag_chunks(df, hot_share=0.1, min_hot_rows=10).collect()
+    chunks = analytics.user_view_bag_chunks(df, chunk_rows=200).collect()
     per_user = {}
     for r in chunks:
         per_user.setdefault(r.user_name, []).append(r)
-        assert r.view_count == len(r.views) <= 0.1 * len(rows_in) * 2
+        assert r.view_count == len(r.views) <= 200
     assert len(per_user["hot"]) > 1 and len(per_user["u1"]) == 1
     whole = {r.user_name: sorted(tuple(v) for v in r.views)
              for r in analytics.user_view_bags(df).collect()}
