@@ -85,10 +85,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    current = (edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
-               .where(F.col("a") != F.col("b")).distinct())
-    loops = edges.select(F.col(src).alias("node")).where(F.col(src) == F.col(dst))
-    current = current.checkpoint()
+    given = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct().checkpoint()
+    loops = given.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
+    current = given.where(F.col("a") != F.col("b"))
     edge_count = current.count()
     for _ in range(max_rounds):
         rewired = _small_star(current, hot_share, min_hot_rows, edge_count)

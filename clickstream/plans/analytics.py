@@ -9,7 +9,7 @@ many tasks as it has distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstream import schemas
@@ -17,16 +17,17 @@ from clickstream.functions.nested import bag_maps, map_text_lookup
 from clickstream.functions.text import nullable_int
 from clickstream.operators.aggregates import group_collect, group_collect_chunked, sort_within_group
 from clickstream.operators.graph import connected_components
-from clickstream.operators.joins import cogroup, join_replicated
+from clickstream.operators.joins import cogroup, join_replicated, join_salted
 from clickstream.operators.relational import subtract_rows
 from clickstream.operators.sessions import sessionize
 from clickstream.plans.reports import revenue, timespent
 from clickstream.sources import tables
+from clickstream.sources.storage import ensure_checkpoint_dir
 
 SESSION_GAP_SECONDS = 1800
 
 
-def _second() -> F.Column:
+def _second() -> Column:
     return nullable_int("day_second")
 
 
@@ -191,29 +192,104 @@ def user_sessions(views: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame
                            F.col("events").alias("views"), "revenue")
 
 
-# Graph node ids: users sort before addresses, and users among themselves
-# in the byte order of their names, so the smallest node of a component
-# is its smallest user name.
-_USER_NODE = "0"
-_ADDRESS_NODE = "1"
-
-
 def user_ip_components(views: DataFrame) -> DataFrame:
     """Cluster known users linked through shared client addresses.
 
     Each user gets the smallest user name of its connected part of the
-    user-address graph and the number of users in that part.
+    user-address graph and the number of users in that part. An address
+    links its users to the smallest of them; addresses with one user link
+    nobody and are left out before the graph is built.
+    """
+    ensure_checkpoint_dir(views.sparkSession)
+    pairs = (views.where((F.col("user_name") != F.lit("")) & (F.col("ip_addr") != F.lit("")))
+             .select("user_name", "ip_addr").distinct().checkpoint())
+    shared = (pairs.groupBy(F.col("ip_addr").alias("_ip"))
+              .agg(F.min("user_name").alias("first"), F.max("user_name").alias("_last"))
+              .where(F.col("first") != F.col("_last")).select("_ip", "first"))
+    links = (join_salted(pairs, shared, "ip_addr", "_ip", salt_columns=["user_name", "ip_addr"])
+             .where(F.col("user_name") != F.col("first")).select("user_name", "first"))
+    linked = connected_components(links, "user_name", "first")
+    sizes = linked.groupBy(F.col("component").alias("_cluster")).agg(F.count(F.lit(1)).alias("size"))
+    clusters = join_salted(linked, sizes, "component", "_cluster", salt_columns=["node"])
+    users = pairs.select("user_name").distinct()
+    return users.join(clusters, F.col("user_name") == F.col("node"), "left").select(
+        "user_name", F.coalesce("component", "user_name").alias("cluster"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("size"))
+
+
+def term_revenue_attribution(views: DataFrame) -> DataFrame:
+    """Views and revenue credited to the search term that led to them.
+
+    A view without a term counts for the latest term its user searched
+    earlier that day or in the same second (the smallest, if several).
+    Views that no term led to are direct views of the blank term. Each
+    user's views are reduced to one row per second before they are put in
+    order, so a window holds at most a day's seconds.
     """
-    edges = (views.where((F.col("user_name") != F.lit("")) & (F.col("ip_addr") != F.lit("")))
-             .select(F.concat(F.lit(_USER_NODE), "user_name").alias("src"),
-                     F.concat(F.lit(_ADDRESS_NODE), "ip_addr").alias("dst"))
-             .distinct())
-    components = connected_components(edges)
-    users = components.where(F.col("node").startswith(_USER_NODE)).select(
-        F.substring("node", 2, 1 << 30).alias("user_name"),
-        F.substring("component", 2, 1 << 30).alias("cluster"))
-    sizes = users.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return users.join(sizes, "cluster").select("user_name", "cluster", "size")
+    second, has_term = _second(), F.col("query_term") != F.lit("")
+    can_carry = ~has_term & (F.col("user_name") != F.lit("")) & second.isNotNull()
+    own = (views.where(~can_carry).groupBy("query_term")
+           .agg(F.count(F.lit(1)).alias("direct_views"), F.sum(revenue()).alias("revenue"))
+           .withColumn("carried_views", F.lit(0).cast("long")))
+    per_second = (views.where((F.col("user_name") != F.lit("")) & second.isNotNull())
+                  .groupBy("user_name", second.alias("second"))
+                  .agg(F.min(F.when(has_term, F.col("query_term"))).alias("_term"),
+                       F.count_if(~has_term).alias("_views"),
+                       F.sum(F.when(has_term, F.lit(0.0)).otherwise(revenue())).alias("_revenue")))
+    so_far = Window.partitionBy("user_name").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    led = (per_second.withColumn("query_term", F.coalesce(F.last("_term", ignorenulls=True).over(so_far), F.lit("")))
+           .where(F.col("_views") > 0))
+    blank_term = F.col("query_term") == F.lit("")
+    carried = led.groupBy("query_term").agg(
+        F.sum(F.when(blank_term, F.col("_views")).otherwise(F.lit(0))).alias("direct_views"),
+        F.sum("_revenue").alias("revenue"),
+        F.sum(F.when(blank_term, F.lit(0)).otherwise(F.col("_views"))).alias("carried_views"))
+    return own.unionByName(carried).groupBy("query_term").agg(
+        F.sum("direct_views").alias("direct_views"), F.sum("carried_views").alias("carried_views"),
+        F.sum("revenue").alias("revenue"))
+
+
+def unified_user_activity(views: DataFrame, users: DataFrame) -> DataFrame:
+    """Activity per visitor, uniting names that differ only in case or surrounding spaces."""
+    def handle(name: str) -> Column:
+        return F.lower(F.trim(name)).alias("handle")
+
+    per_name = views.groupBy("user_name").agg(F.count(F.lit(1)).alias("_views"), F.sum(revenue()).alias("_revenue"))
+    per_handle = per_name.groupBy(handle("user_name")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("_views").alias("views"), F.sum("_revenue").alias("revenue"))
+    registered = users.select(handle("name")).distinct().withColumn("_registered", F.lit(True))
+    return per_handle.join(registered, "handle", "left").select(
+        "handle", "spellings", "views", "revenue", F.coalesce("_registered", F.lit(False)).alias("registered"))
+
+
+def term_spelling_suggestions(views: DataFrame) -> DataFrame:
+    """For each search term, the most viewed term that is one typing error away, if viewed more often.
+
+    Terms that differ in one character are equal once that character is
+    left out, and a missing character makes a term equal to what is left of
+    the longer one. So every term is sent out once per character, without
+    it, and each such group is reduced to its most viewed member instead of
+    being paired up. The work grows with the square of a term's length.
+    """
+    terms = (views.where(F.col("query_term") != F.lit("")).groupBy("query_term")
+             .agg(F.count(F.lit(1)).alias("views")))
+    # The smallest rank is the most viewed term, ties going to the smallest text.
+    ranked = terms.select("query_term", "views", F.struct((-F.col("views")).alias("order"), F.col("query_term").alias("term"))
+                          .alias("rank"))
+    at = F.col("at")
+    without = F.concat(F.expr("substring(query_term, 1, at - 1)"), F.expr("substring(query_term, at + 1)"))
+    shortened = (ranked.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("query_term"))))
+                 .select("query_term", "views", "rank", "at", without.alias("rest")))
+    whole = ranked.select("query_term", "views", "rank", F.lit(0).alias("at"), F.col("query_term").alias("rest"))
+    same_rest, same_place = Window.partitionBy("rest"), Window.partitionBy("rest", "at")
+    found = (shortened.union(whole)
+             .withColumn("_whole", F.min(F.when(at == 0, F.col("rank"))).over(same_rest))
+             .withColumn("_longer", F.min(F.when(at > 0, F.col("rank"))).over(same_rest))
+             .withColumn("_replaced", F.min("rank").over(same_place)))
+    best = F.when(at == 0, F.col("_longer")).otherwise(F.least("_whole", "_replaced"))
+    per_term = found.groupBy("query_term", "views").agg(F.min(best).alias("_best"))
+    return per_term.where(-F.col("_best.order") > F.col("views")).select(
+        "query_term", "views", F.col("_best.term").alias("suggestion"), (-F.col("_best.order")).alias("suggestion_views"))
 
 
 _VIEW_FIELDS = ["action", "timespent", "query_term", "ip_addr", "day_second", "estimated_revenue"]
@@ -325,6 +401,21 @@ def user_ip_components_job(spark: SparkSession, root: str) -> DataFrame:
     return user_ip_components(tables.page_views(spark, root))
 
 
+def term_revenue_attribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue credited to the search terms that led to it."""
+    return term_revenue_attribution(tables.page_views(spark, root))
+
+
+def unified_user_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Activity per visitor over all spellings of its name."""
+    return unified_user_activity(tables.page_views(spark, root), tables.users(spark, root))
+
+
+def term_spelling_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
+    """More common spellings of search terms."""
+    return term_spelling_suggestions(tables.page_views(spark, root))
+
+
 def user_view_bags_job(spark: SparkSession, root: str) -> DataFrame:
     """Bag of views per user."""
     return user_view_bags(tables.page_views(spark, root))

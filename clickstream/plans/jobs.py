@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstream import schemas
 from clickstream.plans import reports
-from clickstream.sources import tables
+from clickstream.sources import delimited, tables
 from clickstream.sources.sinks import write_table
 
 
@@ -165,3 +165,9 @@ def wide_key_totals(spark: SparkSession, root: str, output: str | None = None) -
 def wide_measures_only(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The wide-row measures without their keys."""
     return finish(reports.wide_measures_only(tables.wide_page_views(spark, root)), output)
+
+
+def page_view_totals(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The wide-row totals over the stored-sorted single page views."""
+    views = delimited.load_wide_page_views(tables.page_views_sorted(spark, root))
+    return finish(reports.wide_key_totals(views), output)

@@ -22,11 +22,14 @@ LOADED = "loaded"
 QUARANTINED = "quarantined"
 
 
-def view_line_outcomes(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Every line classified once: ``outcome``, the raw line and reason for rejects, typed fields for accepted lines."""
+def view_line_outcomes(lines: DataFrame, column: str = "value", decoded: bool = True) -> DataFrame:
+    """Every line classified once: ``outcome``, the raw line and reason for rejects, typed fields for accepted lines.
+
+    Without ``decoded``, the map and the bag of accepted lines stay text, as reports read them.
+    """
     classified = delimited.classify_view_lines(lines, column)
     accepted = F.col("reason").isNull()
-    typed = delimited.typed_view_columns(classified)
+    typed = delimited.typed_view_columns(classified) if decoded else map(F.col, schemas.PAGE_VIEW_COLUMNS)
     return classified.select(
         F.when(accepted, F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
         F.when(~accepted, F.col("value")).alias("value"),
@@ -35,23 +38,23 @@ def view_line_outcomes(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-def write_view_line_outcomes(lines: DataFrame, output: str) -> int:
+def write_view_line_outcomes(lines: DataFrame, output: str, decoded: bool = True) -> int:
     """Write the loaded and quarantined lines of ``lines`` under ``output`` in one job."""
     observation = Observation()
-    (view_line_outcomes(lines).observe(observation, F.count(F.lit(1)).alias("rows"))
+    (view_line_outcomes(lines, decoded=decoded).observe(observation, F.count(F.lit(1)).alias("rows"))
      .write.mode("errorifexists").partitionBy("outcome").parquet(output))
     return int(observation.get["rows"])
 
 
-def _written_outcomes(spark: SparkSession, output: str) -> DataFrame:
+def _written_outcomes(spark: SparkSession, output: str, decoded: bool = True) -> DataFrame:
     """A written load, with its schema given, so that a load of no lines reads back too."""
-    schema = view_line_outcomes(spark.createDataFrame([], "value string")).schema
+    schema = view_line_outcomes(spark.createDataFrame([], "value string"), decoded=decoded).schema
     return spark.read.schema(schema).parquet(output)
 
 
-def read_loaded(spark: SparkSession, output: str) -> DataFrame:
+def read_loaded(spark: SparkSession, output: str, decoded: bool = True) -> DataFrame:
     """The typed page views of a written load."""
-    return (_written_outcomes(spark, output).where(F.col("outcome") == F.lit(LOADED))
+    return (_written_outcomes(spark, output, decoded).where(F.col("outcome") == F.lit(LOADED))
             .select(*schemas.PAGE_VIEW_COLUMNS))
 
 

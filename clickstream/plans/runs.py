@@ -21,8 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstream import schemas
-from clickstream.plans import reports
-from clickstream.sources import storage, tables
+from clickstream.plans import loading, reports
+from clickstream.sources import delimited, storage, tables
 from clickstream.sources.sinks import encode_lines, write_manifest, write_table
 
 RESULT_SCHEMA = "report string, row_count bigint"
@@ -54,6 +54,40 @@ class DatasetTables:
         return tables.wide_page_views(self.spark, self.root)
 
 
+class TextTables(DatasetTables):
+    """Tables kept as folders of headerless U+0001-delimited lines, ``<root>/<name>``.
+
+    Page views come from ``checked``, a written load of the raw log, whose
+    rejected lines are set aside there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, checked: str):
+        super().__init__(spark, root.rstrip("/"))
+        self.checked = checked
+
+    def fields(self, name: str, columns: list[str]) -> DataFrame:
+        return delimited.scan_delimited(delimited.scan_text(self.spark, f"{self.root}/{name}"), columns)
+
+    @property
+    def views(self) -> DataFrame:
+        return loading.read_loaded(self.spark, self.checked, decoded=False)
+
+    @property
+    def views_sorted(self) -> DataFrame:
+        return self.fields(schemas.PAGE_VIEWS_SORTED, schemas.PAGE_VIEW_COLUMNS)
+
+    def users_of(self, name: str) -> DataFrame:
+        return self.fields(name, schemas.USER_COLUMNS)
+
+    @property
+    def wide_names(self) -> DataFrame:
+        return delimited.load_first_column(delimited.scan_text(self.spark, f"{self.root}/{schemas.WIDEROW}"))
+
+    @property
+    def wide(self) -> DataFrame:
+        return delimited.load_wide_page_views(self.fields(schemas.WIDEGROUPBYDATA, schemas.WIDE_COLUMNS))
+
+
 def workload_reports(t: DatasetTables, split: DataFrame,
                      rollup: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """The nineteen workload reports, by report name, as deferred plans.
@@ -125,7 +159,26 @@ def write_results(spark: SparkSession, output: str, results: dict[str, Callable[
 
 def run_reports(spark: SparkSession, root: str, output: str | None = None,
                 fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
-    """Run the nineteen workload reports over ``root`` and write them all under ``output``.
+    """Run the nineteen workload reports over ``root`` and write them all under ``output``."""
+    return report_on(DatasetTables(spark, root), output or storage.new_folder(spark, "reports"), fmt, parallelism)
+
+
+def run_reports_on_text(spark: SparkSession, root: str, output: str | None = None,
+                        fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+    """``run_reports`` over folders of delimited text, with the raw page-view log in ``page_views``.
+
+    The log is checked once; its lines land under ``<output>/page-view-lines``,
+    the rejected ones with the reason, and the reports run on the accepted ones.
+    """
+    target = (output or storage.new_folder(spark, "reports")).rstrip("/")
+    checked = f"{target}/page-view-lines/{storage.run_id()}"
+    log = delimited.scan_text(spark, f"{root.rstrip('/')}/{schemas.PAGE_VIEWS}")
+    loading.write_view_line_outcomes(log, checked, decoded=False)
+    return report_on(TextTables(spark, root, checked), target, fmt, parallelism)
+
+
+def report_on(t: DatasetTables, output: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+    """Write the nineteen workload reports of the tables ``t`` under ``output``.
 
     The three split reports share one aggregation and seven others share a
     per-user rollup (``reports.user_rollup``); both are persisted, computed
@@ -133,14 +186,12 @@ def run_reports(spark: SparkSession, root: str, output: str | None = None,
     ``parquet`` (default, lossless) or ``text`` (the log's delimited format,
     nested values encoded; NULL is written blank).
     """
-    target = output or storage.new_folder(spark, "reports")
-    t = DatasetTables(spark, root)
     split = reports.split_aggregates(t.views).persist(StorageLevel.MEMORY_AND_DISK)
     rollup = reports.user_rollup(t.views).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=2) as pool:
             list(pool.map(lambda df: df.count(), [split, rollup]))
-        return write_results(spark, target, workload_reports(t, split, rollup), fmt, parallelism)
+        return write_results(t.spark, output, workload_reports(t, split, rollup), fmt, parallelism)
     finally:
         split.unpersist()
         rollup.unpersist()

@@ -58,13 +58,14 @@ def load_users(df: DataFrame) -> DataFrame:
 
 
 def load_wide_page_views(df: DataFrame) -> DataFrame:
-    """Wide rows: the four time and revenue fields as doubles (blank 0.0), the rest as text."""
+    """Wide rows: the four time and revenue fields as doubles (blank 0.0), the rest as text.
+
+    Fields that ``df`` lacks are blank, so single page views load as wide rows without a second view.
+    """
     cols = []
     for c in schemas.WIDE_COLUMNS:
-        if c in schemas.WIDE_DOUBLE_COLUMNS:
-            cols.append(cast_double_column(blank(c)).alias(c))
-        else:
-            cols.append(blank(c).alias(c))
+        text = blank(c) if c in df.columns else F.lit("")
+        cols.append((cast_double_column(text) if c in schemas.WIDE_DOUBLE_COLUMNS else text).alias(c))
     return df.select(*cols)
 
 

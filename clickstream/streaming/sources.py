@@ -1,4 +1,4 @@
-"""Streaming readers over folders of Parquet files."""
+"""Streaming readers over folders of Parquet or text files."""
 
 from __future__ import annotations
 
@@ -14,14 +14,15 @@ RATING_SCHEMA = "track_id bigint, rating double"
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: str,
-                  max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream of rows."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+                  max_files_per_trigger: int = 1000, glob: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Files arriving in ``folder`` as a stream of rows.
+
+    A batch takes at most ``max_files_per_trigger`` files, so a backlog is worked off in several batches.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return reader.load(folder)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
