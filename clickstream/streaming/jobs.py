@@ -24,6 +24,10 @@ from clickstream.streaming.sinks import (AVAILABLE_NOW, Trigger, running_totals,
                                          start_file_sink)
 
 
+#: How long after an hour's end its views may still be on their way.
+LATE_SECONDS = 7200
+
+
 def start_view_line_load(lines: DataFrame, output: str, checkpoint: str,
                          trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Check and load streamed log lines into ``output``, partitioned by outcome.
@@ -53,6 +57,26 @@ def start_daypart_counts(views: DataFrame, output: str, checkpoint: str,
     return start_changelog(totals, output, checkpoint, trigger=trigger)
 
 
+def start_hourly_traffic(views: DataFrame, output: str, checkpoint: str,
+                         trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    """Running views and revenue per hour of the day; views without a second are left out.
+
+    An hour closes once a view at least ``LATE_SECONDS`` after its end has
+    arrived. Later views still count: each batch writes all hours anew, of
+    which a day has 24.
+    """
+    second = nullable_int("day_second")
+    totals = views.where(second.isNotNull()).groupBy(F.floor(second / F.lit(3600)).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("views"), F.sum(revenue()).alias("revenue"), F.max(second).alias("_latest"))
+
+    def finalize(batch: DataFrame) -> DataFrame:
+        latest = batch.agg(F.max("_latest").alias("_now"))
+        closed = F.col("_now") >= (F.col("hour") + 1) * F.lit(3600) + F.lit(LATE_SECONDS)
+        return batch.join(F.broadcast(latest)).select("hour", "views", "revenue", closed.alias("closed"))
+
+    return start_changelog(totals, output, checkpoint, finalize=finalize, trigger=trigger, all_keys=True)
+
+
 def start_revenue_per_user(views: DataFrame, users: DataFrame, output: str, checkpoint: str,
                            trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Running revenue per registered user over (view, record) pairs of the same name.
@@ -115,6 +139,12 @@ def daypart_totals(spark: SparkSession, output: str) -> DataFrame:
     return running_totals(spark, output, ["user_name"], ["morning", "afternoon"])
 
 
+def hourly_traffic_totals(spark: SparkSession, output: str, ended: bool = False) -> DataFrame:
+    """Closed hours of ``start_hourly_traffic``, or all of them once the input has ``ended``."""
+    hours = running_totals(spark, output, ["hour"], ["views", "revenue", "closed"])
+    return hours.where(F.col("closed") | F.lit(ended)).drop("closed")
+
+
 def revenue_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current result of ``start_revenue_per_user``."""
     return running_totals(spark, output, ["user_name"], ["revenue"])
@@ -167,6 +197,13 @@ def stream_daypart_counts(spark: SparkSession, root: str) -> DataFrame:
     return daypart_totals(spark, output)
 
 
+def stream_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Views and revenue per hour of the day over the streamed page views, after the last row."""
+    output, checkpoint = _folders(spark, "stream-hourly-traffic")
+    start_hourly_traffic(_views_stream(spark, root), output, checkpoint).awaitTermination()
+    return hourly_traffic_totals(spark, output, ended=True)
+
+
 def stream_revenue_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue per registered user over the streamed page views."""
     output, checkpoint = _folders(spark, "stream-revenue-per-user")

@@ -15,9 +15,12 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 def start_changelog(totals: DataFrame, output: str, checkpoint: str,
                     finalize: Callable[[DataFrame], DataFrame] | None = None,
-                    trigger: Trigger = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
+                    trigger: Trigger = AVAILABLE_NOW, name: str | None = None,
+                    all_keys: bool = False) -> StreamingQuery:
     """Run a streaming aggregation, writing each batch's changed keys under ``output``.
 
+    With ``all_keys`` every batch writes all keys, for aggregations that have only a few.
+
     ``finalize`` turns the changed rows of a batch into the rows to store
     (for example, joining them with a static table). Each attempt at a batch
     writes a new folder, ``batch_id=<n>/attempt=<id>``; a batch replayed
@@ -30,7 +33,7 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str,
         rows.write.mode("errorifexists").parquet(
             f"{output.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (totals.writeStream.outputMode("complete" if all_keys else "update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if name:
         writer = writer.queryName(name)

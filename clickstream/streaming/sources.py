@@ -32,7 +32,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Stored table ``name`` of a dataset root read as a stream.
 
     A table stored as a folder is streamed as that folder; a table stored

@@ -130,3 +130,23 @@ def test_ratings_stream(spark, sf001, scratch):
                                       max_files_per_trigger=1), scratch)
     got = jobs.ratings_totals(spark, out).select("track_id", "title", "avg_rating")
     assert rows(got) == rows(ratings.ratings_average_sorted(raw, track_table))
+
+
+def test_hours_close_two_hours_after_their_end_and_take_late_views(spark, scratch):
+    # Made-up views arriving in three parts, with a stop after each; the last part is late for hour 0.
+    schema = sources.PAGE_VIEW_SCHEMA
+    folder, output, checkpoint = (f"{scratch}/{n}" for n in ("in", "out", "ck"))
+
+    def arrive(*views):
+        rows = [("u", "1", "1", "", "", second, money, "", "") for second, money in views]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = sources.page_view_stream(sources.folder_stream(spark, folder, schema))
+        jobs.start_hourly_traffic(stream, output, checkpoint).awaitTermination()
+        return sorted(tuple(r) for r in jobs.hourly_traffic_totals(spark, output).collect())
+
+    assert arrive(("10", "1.5"), ("3599", "")) == []
+    assert arrive(("10799", "1"), (None, "9")) == []
+    assert arrive(("10800", "2"), ("", "4")) == [(0, 2, 1.5)]
+    assert arrive(("11", "3")) == [(0, 3, 4.5)]
+    everything = jobs.hourly_traffic_totals(spark, output, ended=True).collect()
+    assert sorted(tuple(r) for r in everything) == [(0, 3, 4.5), (2, 1, 1.0), (3, 1, 2.0)]
