@@ -9,7 +9,6 @@ from clickstream.functions.nested import (
     encode_bag,
     encode_map,
     map_is_malformed,
-    map_lookup,
     map_text_lookup,
 )
 from clickstream.functions.text import (
@@ -42,7 +41,6 @@ __all__ = [
     "is_decimal_text",
     "is_int_text",
     "map_is_malformed",
-    "map_lookup",
     "map_text_lookup",
     "nullable_double",
     "nullable_int",

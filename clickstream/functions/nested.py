@@ -151,12 +151,6 @@ def map_text_lookup(c: ColumnOrName, key: str) -> Column:
     return F.try_element_at(matches, F.lit(-1))
 
 
-def map_lookup(m: ColumnOrName, key: str) -> Column:
-    """Value of ``key`` in a map column, or NULL when absent."""
-    m = F.col(m) if isinstance(m, str) else m
-    return F.try_element_at(m, F.lit(key))
-
-
 def _encode_map_value(m: Column) -> Column:
     def entry(e: Column) -> Column:
         value = F.coalesce(e["value"].cast("string"), F.lit(""))

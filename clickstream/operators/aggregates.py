@@ -15,26 +15,6 @@ from pyspark.sql import functions as F
 Keys = list[str | Column]
 
 
-def group_count(df: DataFrame, keys: Keys, alias: str = "count") -> DataFrame:
-    """Rows per key, blanks included."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
-
-
-def group_sum(df: DataFrame, keys: Keys, value: Column | str, alias: str) -> DataFrame:
-    """Sum of ``value`` per key."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(alias))
-
-
-def group_max(df: DataFrame, keys: Keys, value: Column | str, alias: str) -> DataFrame:
-    """Largest ``value`` per key."""
-    return df.groupBy(*keys).agg(F.max(value).alias(alias))
-
-
-def group_avg(df: DataFrame, keys: Keys, value: Column | str, alias: str) -> DataFrame:
-    """Mean of ``value`` per key."""
-    return df.groupBy(*keys).agg(F.avg(value).alias(alias))
-
-
 def group_count_distinct(df: DataFrame, keys: list[str], value: Column | str,
                          alias: str) -> DataFrame:
     """Exact number of distinct ``value`` per key, in two skew-safe stages."""
@@ -42,22 +22,6 @@ def group_count_distinct(df: DataFrame, keys: list[str], value: Column | str,
     return pairs.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
-def group_sum_distinct(df: DataFrame, keys: list[str], value: Column | str,
-                       alias: str) -> DataFrame:
-    """Sum of the distinct values per key (``2.5`` and ``2.50`` parsed alike count once)."""
-    pairs = df.select(*keys, (F.col(value) if isinstance(value, str) else value).alias("_v"))
-    return pairs.distinct().groupBy(*keys).agg(F.sum("_v").alias(alias))
-
-
-def group_avg_distinct(df: DataFrame, keys: list[str], value: Column | str,
-                       alias: str) -> DataFrame:
-    """Mean of the distinct integer values per key, truncated toward zero, with 64-bit sums."""
-    pairs = df.select(*keys, (F.col(value) if isinstance(value, str) else value)
-                      .cast("long").alias("_v")).distinct()
-    stats = pairs.groupBy(*keys).agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return stats.select(*keys, F.expr("_s div _n").alias(alias))
-
-
 def group_histogram(df: DataFrame, key: str, label: Column | str, alias: str) -> DataFrame:
     """Per key, a map from label to its row count; unseen labels are absent.
 
@@ -101,11 +65,6 @@ def sort_within_group(df: DataFrame, keys: Keys, value: Column | str, alias: str
     return df.groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias(alias))
 
 
-def global_totals(df: DataFrame, *measures: Column) -> DataFrame:
-    """One row of whole-table aggregates, combined per partition before the final merge."""
-    return df.agg(*measures)
-
-
 def avg_nonzero(value: Column) -> Column:
     """Sum divided by the number of non-zero values; NULL when none is non-zero."""
     return F.try_divide(F.sum(value), F.count_if(value != F.lit(0)))

@@ -36,22 +36,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
-    """Inner join; duplicate keys multiply rows."""
-    return left.join(right, on, "inner")
-
-
-def join_left_outer(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
-    """Keep every left row; unmatched rows get NULL right columns."""
-    return left.join(right, on, "left")
-
-
-def join_merge(left: DataFrame, right: DataFrame, on: Column | str | list[str],
-               how: str = "inner") -> DataFrame:
-    """Sort-merge join; inputs bucketed or partitioned on the key skip the shuffle."""
-    return left.join(right.hint("merge"), on, how)
-
-
 def join_replicated(big: DataFrame, small: DataFrame, on: Column | str | list[str],
                     how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
                     max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:

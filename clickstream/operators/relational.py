@@ -1,59 +1,22 @@
-"""Projections, filters, row splitting, flattening and set operations."""
+"""Set operations that keep repeated rows."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *cols: Column | str) -> DataFrame:
-    """Select, reorder, repeat or compute columns."""
-    return df.select(*cols)
-
-
-def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows meeting ``condition``."""
-    return df.where(condition)
-
-
-def split_rows(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-    """Rows meeting ``condition`` and the rest, duplicates kept in both; no shuffle.
-
-    A NULL condition counts as not met, so every row lands in exactly one branch.
-    """
-    met = F.coalesce(condition, F.lit(False))
-    return df.where(met), df.where(~met)
-
-
-def flatten_bag(df: DataFrame, bag: str, alias: str, keep: list[str]) -> DataFrame:
-    """One row per element of an array column; rows with an empty array vanish."""
-    return df.select(*keep, F.explode(bag).alias(alias))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows with duplicates removed."""
-    return df.distinct()
-
-
-def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Both inputs, duplicates kept, matched by column position."""
-    return left.union(right)
-
-
-def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Set union in one shuffle."""
-    return left.union(right).distinct()
-
-
 def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left rows equal to no right row (NULLs compare equal); surviving repeats stay.
 
     Unlike ``DataFrame.subtract`` this keeps duplicates of surviving rows,
-    and unlike ``exceptAll`` it removes every copy of a matched row.
+    and unlike ``exceptAll`` it removes every copy of a matched row. A hash of
+    the row is the first join key, so sorting mostly compares one number.
     """
-    renamed = right.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(right.columns)])
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(c).eqNullSafe(F.col(f"_r{i}")) for i, c in enumerate(left.columns)])
-    return left.join(renamed, cond, "left_anti")
+    theirs = [f"_r{i}" for i in range(len(right.columns))]
+    renamed = right.toDF(*theirs).withColumn("_right_hash", F.xxhash64(*theirs))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(left.columns, theirs)])
+    hashed = left.withColumn("_left_hash", F.xxhash64(*left.columns))
+    return hashed.join(renamed, (F.col("_left_hash") == F.col("_right_hash")) & same, "left_anti").drop("_left_hash")

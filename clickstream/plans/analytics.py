@@ -293,6 +293,8 @@ def term_spelling_suggestions(views: DataFrame) -> DataFrame:
 
 
 _VIEW_FIELDS = ["action", "timespent", "query_term", "ip_addr", "day_second", "estimated_revenue"]
+_COGROUPED_VIEW = ["action", "timespent", "query_term", "estimated_revenue"]
+_COGROUPED_RECORD = ["phone", "address", "city", "state", "zip"]
 
 
 def user_view_bags(views: DataFrame) -> DataFrame:
@@ -315,29 +317,50 @@ def user_view_bag_chunks(views: DataFrame, chunk_rows: int = 100_000) -> DataFra
 
 def user_view_cogroup(views: DataFrame, users: DataFrame) -> DataFrame:
     """For each name in views or records: the bag of its views and the bag of its records (sorted)."""
-    bags = cogroup(views, users, "user_name", "name",
-                   ["action", "timespent", "query_term", "estimated_revenue"],
-                   ["phone", "address", "city", "state", "zip"], "views", "records", "user_name")
+    bags = cogroup(views, users, "user_name", "name", _COGROUPED_VIEW, _COGROUPED_RECORD,
+                   "views", "records", "user_name")
     return bags.select("user_name", F.array_sort("views").alias("views"),
                        F.array_sort("records").alias("records"))
 
 
+def user_view_cogroup_chunks(views: DataFrame, users: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """The bags of ``user_view_cogroup`` cut into chunks of at most ``chunk_rows`` views and records.
+
+    The union of a name's chunks is its pair of bags; a chunk may hold rows of one side only.
+    """
+    rows = (views.select("user_name", F.struct(*_COGROUPED_VIEW).alias("view"))
+            .unionByName(users.select(F.col("name").alias("user_name"), F.struct(*_COGROUPED_RECORD).alias("record")),
+                         allowMissingColumns=True))
+    chunks = group_collect_chunked(rows, "user_name", ["view", "record"], "rows", chunk_rows)
+    return chunks.select("user_name", "chunk", *[
+        F.array_sort(F.filter(F.col(f"rows.{side}"), lambda r: r.isNotNull())).alias(f"{side}s")
+        for side in ("view", "record")])
+
+
 def sorted_revenues_per_user(views: DataFrame) -> DataFrame:
     """Each user's view revenues as an ascending array, repeats kept."""
     return sort_within_group(views, ["user_name"], revenue(), "revenues")
 
 
-# Dataset-level jobs.
+def revenue_counts_per_user(views: DataFrame) -> DataFrame:
+    """Each user's distinct view revenues with their number of copies.
+
+    The scalable form of ``sorted_revenues_per_user``: a row per value instead
+    of an array per user, combined before the shuffle.
+    """
+    return views.groupBy("user_name", revenue().alias("revenue")).agg(F.count(F.lit(1)).alias("copies"))
 
-def known_user_views(views: DataFrame) -> DataFrame:
-    """Views of known users: all views minus every row equal to an anonymous view, repeats kept."""
-    anonymous = views.where(F.col("user_name") == F.lit(""))
-    return subtract_rows(views.select(*schemas.PAGE_VIEW_COLUMNS), anonymous.select(*schemas.PAGE_VIEW_COLUMNS))
 
+def views_missing_from_extract(views: DataFrame, extract: DataFrame) -> DataFrame:
+    """Views whose exact row the extract does not hold, repeats kept; shows what an extract left out."""
+    return subtract_rows(views.select(*schemas.PAGE_VIEW_COLUMNS), extract.select(*schemas.PAGE_VIEW_COLUMNS))
 
-def known_user_views_job(spark: SparkSession, root: str) -> DataFrame:
-    """Page views of known (non-blank) users."""
-    return known_user_views(tables.page_views(spark, root))
+
+# Dataset-level jobs.
+
+def views_missing_from_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Page views that the sorted extract lacks."""
+    return views_missing_from_extract(tables.page_views(spark, root), tables.page_views_sorted(spark, root))
 
 
 def user_engagement_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -431,6 +454,16 @@ def user_view_cogroup_job(spark: SparkSession, root: str) -> DataFrame:
     return user_view_cogroup(tables.page_views(spark, root), tables.users(spark, root))
 
 
+def user_view_cogroup_chunks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Views and records per name in bounded chunks."""
+    return user_view_cogroup_chunks(tables.page_views(spark, root), tables.users(spark, root))
+
+
+def revenue_counts_per_user_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct revenues per user with their number of copies."""
+    return revenue_counts_per_user(tables.page_views(spark, root))
+
+
 def sorted_revenues_per_user_job(spark: SparkSession, root: str) -> DataFrame:
     """Ascending revenue list per user."""
     return sorted_revenues_per_user(tables.page_views(spark, root))

@@ -53,12 +53,12 @@ def link_headers(views: DataFrame) -> DataFrame:
 
     ``header`` is ``page_info["a"]`` when the action text is exactly ``"1"``
     and the link's ``"b"`` otherwise; NULL when the key is absent. Keys are
-    read straight from the well-formed map text, without building maps.
+    read straight from the well-formed map text, without building maps, and
+    the page header once per view.
     """
-    links = views.select("user_name", "action", "page_info",
-                         F.explode(bag_maps("page_links")).alias("link"))
-    header = conditional_column(F.col("action") == F.lit("1"), map_text_lookup("page_info", "a"),
-                                map_text_lookup("link", "b"))
+    pages = views.select("user_name", "action", map_text_lookup("page_info", "a").alias("_page"), "page_links")
+    links = pages.select("user_name", "action", "_page", F.explode(bag_maps("page_links")).alias("link"))
+    header = conditional_column(F.col("action") == F.lit("1"), F.col("_page"), map_text_lookup("link", "b"))
     return links.select("user_name", "action", header.alias("header"))
 
 
@@ -191,13 +191,14 @@ SPLIT_BY_TERM = "total_timespent_per_term"
 SPLIT_BY_ACTION = "queries_per_action"
 
 
-def _known_user_with_term() -> Column:
+def known_user_with_term() -> Column:
+    """Whether a view belongs to the branch ``SPLIT_BY_USER``."""
     return (F.col("user_name") != F.lit("")) & (F.col("query_term") != F.lit(""))
 
 
 def highest_value_page_per_user(views: DataFrame) -> DataFrame:
     """Largest revenue per user over views with both a user and a query term."""
-    return (views.where(_known_user_with_term())
+    return (views.where(known_user_with_term())
             .groupBy("user_name").agg(F.max(revenue()).alias("max_revenue")))
 
 
@@ -327,14 +328,13 @@ def user_rollup(views: DataFrame) -> DataFrame:
     replace a scan and an aggregation per report; the first shuffle also
     spreads a hot user over its distinct actions.
     """
-    with_term = (F.col("user_name") != F.lit("")) & (F.col("query_term") != F.lit(""))
     morning = cast_int_column("day_second") < F.lit(schemas.NOON_SECOND)
     per_action = views.groupBy("user_name", "action").agg(
         F.sum(bag_size("page_links")).alias("_links"),
         F.sum(revenue()).alias("_revenue"),
         F.count_if(morning).alias("_morning"),
         F.count_if(~morning).alias("_afternoon"),
-        F.max(F.when(with_term, revenue())).alias("_max_term_revenue"),
+        F.max(F.when(known_user_with_term(), revenue())).alias("_max_term_revenue"),
         F.sum(timespent()).alias("_time"),
         F.count_if(revenue() != F.lit(0)).alias("_nonzero"),
     )

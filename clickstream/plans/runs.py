@@ -92,9 +92,9 @@ def workload_reports(t: DatasetTables, split: DataFrame,
                      rollup: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """The nineteen workload reports, by report name, as deferred plans.
 
-    ``split`` is ``reports.split_aggregates`` and ``rollup`` is
-    ``reports.user_rollup`` of the page views; the reports built on them
-    share their scan and shuffle.
+    ``split`` is ``reports.split_aggregates`` of the page views without a
+    user or a term, and ``rollup`` is ``reports.user_rollup`` of all; the
+    reports built on them share their scan and shuffle.
     """
     users = t.users_of(schemas.USERS)
     return {
@@ -110,7 +110,8 @@ def workload_reports(t: DatasetTables, split: DataFrame,
         "q10_views_by_term_revenue": lambda: reports.views_by_term_revenue(t.views),
         "q11_all_user_names": lambda: reports.from_user_rollup(rollup, "all_user_names",
                                                                wide_names=t.wide_names),
-        "q12a_highest_value_page_per_user": lambda: reports.split_report(split, reports.SPLIT_BY_USER),
+        "q12a_highest_value_page_per_user": lambda: reports.from_user_rollup(
+            rollup, "highest_value_page_per_user"),
         "q12b_total_timespent_per_term": lambda: reports.split_report(split, reports.SPLIT_BY_TERM),
         "q12c_queries_per_action": lambda: reports.split_report(split, reports.SPLIT_BY_ACTION),
         "q13_views_with_phone": lambda: reports.views_with_phone(
@@ -180,13 +181,13 @@ def run_reports_on_text(spark: SparkSession, root: str, output: str | None = Non
 def report_on(t: DatasetTables, output: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Write the nineteen workload reports of the tables ``t`` under ``output``.
 
-    The three split reports share one aggregation and seven others share a
+    Two of the split reports share one aggregation and eight other reports a
     per-user rollup (``reports.user_rollup``); both are persisted, computed
     once before the reports start, and released at the end. ``fmt`` is
     ``parquet`` (default, lossless) or ``text`` (the log's delimited format,
     nested values encoded; NULL is written blank).
     """
-    split = reports.split_aggregates(t.views).persist(StorageLevel.MEMORY_AND_DISK)
+    split = reports.split_aggregates(t.views.where(~reports.known_user_with_term())).persist(StorageLevel.MEMORY_AND_DISK)
     rollup = reports.user_rollup(t.views).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=2) as pool:

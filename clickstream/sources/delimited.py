@@ -87,9 +87,13 @@ def reject_reason(fields: dict[str, Column] | None = None) -> Column:
 
 
 def classify_view_lines(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Split and check every line once: the raw ``value``, the nine fields and ``reason``."""
+    """Split and check every line once: the raw ``value``, the nine fields and ``reason``.
+
+    The reason is bound as the only element of an exploded array, so that a
+    later filter on it reads the value instead of repeating the checks.
+    """
     split = scan_delimited(lines.select(F.col(column).alias("value")), keep=["value"])
-    return split.withColumn("reason", reject_reason())
+    return split.select("*", F.explode(F.array(reject_reason())).alias("reason"))
 
 
 def typed_view_columns(df: DataFrame) -> list[Column]:

@@ -8,7 +8,6 @@ its end (``availableNow``) into fresh folders and return the final result.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +26,9 @@ from clickstream.streaming.sinks import (AVAILABLE_NOW, Trigger, running_totals,
 #: How long after an hour's end its views may still be on their way.
 LATE_SECONDS = 7200
 
+#: Tasks that a busy user name's streamed views are spread over.
+NAME_PARTS = 32
+
 
 def start_view_line_load(lines: DataFrame, output: str, checkpoint: str,
                          trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -43,7 +45,7 @@ def start_links_per_user(views: DataFrame, output: str, checkpoint: str,
                          trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Running number of links per user; users with no links yet are not written."""
     totals = views.groupBy("user_name").agg(F.sum(bag_size("page_links")).cast("long").alias("link_count"))
-    return start_changelog(totals, output, checkpoint,
+    return start_changelog(totals, output, checkpoint, ["user_name"],
                            finalize=lambda b: b.where(F.col("link_count") > 0), trigger=trigger)
 
 
@@ -54,7 +56,7 @@ def start_daypart_counts(views: DataFrame, output: str, checkpoint: str,
     totals = views.groupBy("user_name").agg(
         F.count_if(second < F.lit(schemas.NOON_SECOND)).alias("morning"),
         F.count_if(second >= F.lit(schemas.NOON_SECOND)).alias("afternoon"))
-    return start_changelog(totals, output, checkpoint, trigger=trigger)
+    return start_changelog(totals, output, checkpoint, ["user_name"], trigger=trigger)
 
 
 def start_hourly_traffic(views: DataFrame, output: str, checkpoint: str,
@@ -74,7 +76,7 @@ def start_hourly_traffic(views: DataFrame, output: str, checkpoint: str,
         closed = F.col("_now") >= (F.col("hour") + 1) * F.lit(3600) + F.lit(LATE_SECONDS)
         return batch.join(F.broadcast(latest)).select("hour", "views", "revenue", closed.alias("closed"))
 
-    return start_changelog(totals, output, checkpoint, finalize=finalize, trigger=trigger, all_keys=True)
+    return start_changelog(totals, output, checkpoint, ["hour"], finalize=finalize, trigger=trigger, all_keys=True)
 
 
 def start_revenue_per_user(views: DataFrame, users: DataFrame, output: str, checkpoint: str,
@@ -82,32 +84,34 @@ def start_revenue_per_user(views: DataFrame, users: DataFrame, output: str, chec
     """Running revenue per registered user over (view, record) pairs of the same name.
 
     The stream keeps one running revenue per user; after each batch the
-    changed users are joined with the number of records per name (a static
-    table kept persisted while the stream runs), so only registered users
-    are written and a name with two records counts twice.
+    changed users are joined with the number of records per name, counted
+    from one column of the static table, so only registered users are
+    written and a name with two records counts twice.
     """
-    records = (users.groupBy("name").agg(F.count(F.lit(1)).alias("_records"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    records = users.groupBy("name").agg(F.count(F.lit(1)).alias("_records"))
     totals = views.groupBy("user_name").agg(F.sum(revenue()).alias("_revenue"))
 
     def finalize(batch: DataFrame) -> DataFrame:
         joined = batch.join(records, F.col("user_name") == F.col("name"))
         return joined.select("user_name", (F.col("_revenue") * F.col("_records")).alias("revenue"))
 
-    return start_changelog(totals, output, checkpoint, finalize=finalize, trigger=trigger)
+    return start_changelog(totals, output, checkpoint, ["user_name"], finalize=finalize, trigger=trigger)
 
 
 def start_unregistered_users(views: DataFrame, users: DataFrame, output: str, checkpoint: str,
                              trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Append each page-view user name without a record the first time it is seen.
 
-    Names already emitted are remembered in the stream's state, which the
-    checkpoint carries across restarts.
+    Names already seen are remembered in the stream's state, which the
+    checkpoint carries across restarts. A name's views are first reduced in
+    ``NAME_PARTS`` parts, so a busy name is spread over as many tasks, and
+    one row per new name meets the records.
     """
+    part = F.pmod(F.xxhash64("ip_addr", "day_second", "query_term"), F.lit(NAME_PARTS))
+    seen = (views.select("user_name", part.alias("_part")).dropDuplicates(["user_name", "_part"])
+            .select("user_name").dropDuplicates(["user_name"]))
     names = users.select(F.col("name").alias("_name"))
-    unregistered = (views.select("user_name").join(names, F.col("user_name") == F.col("_name"),
-                                                   "left_anti")
-                    .dropDuplicates(["user_name"]))
+    unregistered = seen.join(names, F.col("user_name") == F.col("_name"), "left_anti")
     return start_file_sink(unregistered, output, checkpoint, trigger=trigger)
 
 
@@ -126,7 +130,7 @@ def start_ratings_average(ratings: DataFrame, tracks: DataFrame, output: str, ch
         return batch.join(catalogue, "track_id").select("track_id", "title", "rating_count",
                                                         "avg_rating")
 
-    return start_changelog(totals, output, checkpoint, finalize=finalize, trigger=trigger)
+    return start_changelog(totals, output, checkpoint, ["track_id"], finalize=finalize, trigger=trigger)
 
 
 def links_per_user_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +14,15 @@ Trigger = dict[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
-def start_changelog(totals: DataFrame, output: str, checkpoint: str,
+#: Batches between two snapshots of a changelog.
+SNAPSHOT_EVERY = 100
+_SNAPSHOTS = "batch_id long, folder string"
+
+
+def start_changelog(totals: DataFrame, output: str, checkpoint: str, keys: list[str],
                     finalize: Callable[[DataFrame], DataFrame] | None = None,
                     trigger: Trigger = AVAILABLE_NOW, name: str | None = None,
-                    all_keys: bool = False) -> StreamingQuery:
+                    all_keys: bool = False, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Run a streaming aggregation, writing each batch's changed keys under ``output``.
 
     With ``all_keys`` every batch writes all keys, for aggregations that have only a few.
@@ -26,12 +32,23 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str,
     writes a new folder, ``batch_id=<n>/attempt=<id>``; a batch replayed
     after a restart carries the same totals, so extra attempts change
     nothing in ``running_totals`` and no earlier output is ever removed.
+    Every ``snapshot_every`` batches the latest values of all ``keys`` are
+    written as a snapshot, and readers take only later changes beside it.
     """
+    folder = output.rstrip("/")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = finalize(batch) if finalize else batch
         attempt = uuid.uuid4().hex
         rows.write.mode("errorifexists").parquet(
-            f"{output.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+            f"{folder}/batch_id={batch_id}/attempt={attempt}")
+        if (batch_id + 1) % snapshot_every == 0:
+            spark, name = batch.sparkSession, f"{batch_id}-{attempt}"
+            running_totals(spark, folder, keys, [c for c in rows.columns if c not in keys]).write.parquet(
+                f"{folder}/_snapshots/{name}")
+            # Readers look for this row, so they never see half a snapshot.
+            spark.createDataFrame([(batch_id, name)], _SNAPSHOTS).coalesce(1).write.parquet(
+                f"{folder}/_complete/{name}")
 
     writer = (totals.writeStream.outputMode("complete" if all_keys else "update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
@@ -40,9 +57,25 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
+def latest_snapshot(spark: SparkSession, output: str) -> Row | None:
+    """``batch_id`` and ``folder`` of a changelog's newest complete snapshot, if it has one."""
+    try:
+        complete = spark.read.schema(_SNAPSHOTS).parquet(f"{output.rstrip('/')}/_complete/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return complete.orderBy(F.desc("batch_id"), "folder").first()
+
+
 def running_totals(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
     """The latest value of every key in a changelog written by ``start_changelog``."""
-    changes = spark.read.parquet(output)
+    changes = spark.read.parquet(output).select(*keys, *values, "batch_id")
+    snapshot = latest_snapshot(spark, output)
+    if snapshot:
+        then = spark.read.parquet(f"{output.rstrip('/')}/_snapshots/{snapshot.folder}")
+        changes = (changes.where(F.col("batch_id") > F.lit(snapshot.batch_id))
+                   .unionByName(then.withColumn("batch_id", F.lit(snapshot.batch_id))))
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 

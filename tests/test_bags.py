@@ -34,3 +34,25 @@ def test_user_view_cogroup(spark, odd):
         assert [tuple(v) for v in r.views] == sorted(seen.get(name, []))
         assert [tuple(v) for v in r.records] == sorted(records.get(name, []))
         assert r.views or r.records
+
+
+def test_cogroup_chunks_are_bounded_and_hold_every_row(spark, odd):
+    views, users = tables.page_views(spark, odd), tables.users(spark, odd)
+    seen, records = defaultdict(list), defaultdict(list)
+    for r in analytics.user_view_cogroup_chunks(views, users, chunk_rows=3).collect():
+        assert 1 <= len(r["views"]) + len(r["records"]) <= 3
+        seen[r.user_name] += r["views"]
+        records[r.user_name] += r["records"]
+    whole = analytics.user_view_cogroup(views, users).collect()
+    assert {r.user_name: (sorted(seen[r.user_name]), sorted(records[r.user_name])) for r in whole} == \
+        {r.user_name: (r["views"], r["records"]) for r in whole}
+    assert len(seen) == len(whole)
+
+
+def test_revenue_counts_spell_out_the_sorted_revenues(spark, odd):
+    views = tables.page_views(spark, odd)
+    spelled = defaultdict(list)
+    for r in analytics.revenue_counts_per_user(views).collect():
+        spelled[r.user_name] += [r.revenue] * r.copies
+    assert {u: sorted(v) for u, v in spelled.items()} == \
+        {r.user_name: r.revenues for r in analytics.sorted_revenues_per_user(views).collect()}

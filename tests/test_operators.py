@@ -17,22 +17,6 @@ def test_subtract_keeps_surviving_repeats(spark):
     assert rows(relational.subtract_rows(left, right)) == [(1,), (1,)]
 
 
-def test_split_rows_partition_the_input(spark, sf001):
-    views = tables.page_views(spark, sf001)
-    yes, no = relational.split_rows(views, F.col("user_name") == F.lit(""))
-    assert yes.count() + no.count() == views.count()
-    assert rows(yes.union(no)) == rows(views)
-
-
-def test_union_distinct_and_flatten(spark):
-    a = spark.createDataFrame([("x",), ("y",)], "v string")
-    b = spark.createDataFrame([("y",), ("z",), ("z",)], "v string")
-    assert rows(relational.union_distinct(a, b)) == [("x",), ("y",), ("z",)]
-    assert relational.union_all(a, b).count() == 5
-    bags = spark.createDataFrame([("u", [1, 2]), ("v", [])], "k string, b array<int>")
-    assert rows(relational.flatten_bag(bags, "b", "e", ["k"])) == [("u", 1), ("u", 2)]
-
-
 def test_join_strategies_agree(spark, sf001):
     views = tables.page_views(spark, sf001).select("user_name", "estimated_revenue")
     users = tables.users(spark, sf001, "power_users").select("name")
@@ -44,7 +28,7 @@ def test_join_strategies_agree(spark, sf001):
     try:
         shuffled = joins.join_replicated(views, users, on, max_rows=0)
         assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-        merged = joins.join_merge(views, users, on)
+        merged = views.join(users.hint("merge"), on)
         salted = joins.join_salted(views, users, "user_name", "name", hot_share=0.01,
                                    min_hot_rows=10)
         assert rows(shuffled) == expected and rows(merged) == expected
@@ -118,13 +102,6 @@ def test_reports_do_not_depend_on_partitioning(spark, sf001):
                [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in many]
 
 
-def test_distinct_sum_and_truncated_mean(spark):
-    df = spark.createDataFrame([("a", 2.5, 3), ("a", 2.5, 3), ("a", 1.0, 4), ("b", 0.0, -7),
-                                ("b", 0.0, 2)], "k string, r double, t int")
-    assert rows(aggregates.group_sum_distinct(df, ["k"], "r", "s")) == [("a", 3.5), ("b", 0.0)]
-    assert rows(aggregates.group_avg_distinct(df, ["k"], "t", "m")) == [("a", 3), ("b", -2)]
-
-
 def test_chunked_bags_split_hot_keys_and_keep_every_row(spark):
     from clickstream.plans import analytics
 

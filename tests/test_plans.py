@@ -36,6 +36,18 @@ def test_pre_aggregation_before_join(spark, sf001):
     assert "HashAggregate" in text[join_at:], "both join inputs should be aggregated first"
 
 
+def test_rejected_lines_are_checked_once(spark, sf001):
+    optimized = loading.quarantine_view_lines(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in optimized.splitlines() if "Filter" in line]
+    assert filters and not any("split(" in line or "RLIKE" in line for line in filters)
+
+
+def test_page_header_is_read_before_links_are_exploded(spark, sf001):
+    optimized = jobs.link_headers(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = optimized.split("Generate explode", 1)
+    assert "page_info" not in above and "page_info" in below
+
+
 def dataset_jobs():
     """Every read-only dataset-level job of the plan modules."""
     found = []

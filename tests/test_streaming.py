@@ -9,6 +9,7 @@ from clickstream import schemas
 from clickstream.plans import loading, ratings, reports
 from clickstream.sources import tables
 from clickstream.streaming import jobs, sources
+from clickstream.streaming.sinks import latest_snapshot, running_totals, start_changelog
 
 
 def rows(df):
@@ -69,6 +70,18 @@ def test_links_per_user_stream(spark, sf001, scratch, landed_views):
     assert rows(jobs.links_per_user_totals(spark, out)) == rows(expected)
 
 
+def test_totals_read_from_a_snapshot_and_later_changes(spark, sf001, scratch, landed_views):
+    landing, staged = landed_views
+    for path in staged:
+        os.rename(path, os.path.join(landing, os.path.basename(path)))
+    counts = views_stream(spark, landing).groupBy("user_name").count()
+    output = os.path.join(scratch, "counts")
+    start_changelog(counts, output, os.path.join(scratch, "ck"), ["user_name"], snapshot_every=2).awaitTermination()
+    assert latest_snapshot(spark, output).batch_id == 1
+    got = running_totals(spark, output, ["user_name"], ["count"])
+    assert rows(got) == rows(tables.page_views(spark, sf001).groupBy("user_name").count())
+
+
 def test_revenue_and_daypart_streams(spark, sf001, scratch, landed_views):
     landing, staged = landed_views
     users = tables.users(spark, sf001)
