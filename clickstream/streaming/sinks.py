@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +35,7 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str, keys: list[
     written as a snapshot, and readers take only later changes beside it.
     """
     folder = output.rstrip("/")
+    _list_snapshot(totals.sparkSession, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = finalize(batch) if finalize else batch
@@ -47,8 +47,7 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str, keys: list[
             running_totals(spark, folder, keys, [c for c in rows.columns if c not in keys]).write.parquet(
                 f"{folder}/_snapshots/{name}")
             # Readers look for this row, so they never see half a snapshot.
-            spark.createDataFrame([(batch_id, name)], _SNAPSHOTS).coalesce(1).write.parquet(
-                f"{folder}/_complete/{name}")
+            _list_snapshot(spark, folder, batch_id, name)
 
     writer = (totals.writeStream.outputMode("complete" if all_keys else "update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
@@ -59,13 +58,14 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str, keys: list[
 
 def latest_snapshot(spark: SparkSession, output: str) -> Row | None:
     """``batch_id`` and ``folder`` of a changelog's newest complete snapshot, if it has one."""
-    try:
-        complete = spark.read.schema(_SNAPSHOTS).parquet(f"{output.rstrip('/')}/_complete/*")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return complete.orderBy(F.desc("batch_id"), "folder").first()
+    complete = spark.read.schema(_SNAPSHOTS).parquet(f"{output.rstrip('/')}/_complete")
+    return complete.where("folder is not null").orderBy(F.desc("batch_id"), "folder").first()
+
+
+def _list_snapshot(spark: SparkSession, output: str, batch_id: int | None = None, folder: str | None = None) -> None:
+    """Add a complete snapshot to a changelog's list; without one, only make sure that the list exists."""
+    row = spark.createDataFrame([(batch_id, folder)], _SNAPSHOTS)
+    row.coalesce(1).write.mode("append").parquet(f"{output}/_complete")
 
 
 def running_totals(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
