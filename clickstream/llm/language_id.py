@@ -25,6 +25,7 @@ from clickstream.sources.tables import read_table
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 300
+SAMPLING_TASKS = 256
 HIDDEN = 16
 SEGMENT_BYTES = 48
 REMEMBERED_WORDS = 400_000
@@ -205,10 +206,18 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """(language, text) of at most ``per_language`` documents of each language, none of them held out."""
+    """(language, text) of at most ``per_language`` documents of each language, none of them held out.
+
+    Every input task offers its first ones; ``SAMPLING_TASKS`` tasks per
+    language reduce these before the last choice, so none of them reads much.
+    """
+    def first(rows: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        return rows.withColumn("place", place).where(F.col("place") <= per_language)
+
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = usable.select("lang", "text", place.alias("place")).where(F.col("place") <= per_language)
+    offered = usable.select("doc_id", "lang", "text", (F.spark_partition_id() % SAMPLING_TASKS).alias("part"))
+    rows = first(first(offered, "lang", "part"), "lang").select("lang", "text", "place")
     return [(row["lang"], row["text"]) for row in rows.orderBy("lang", "place").collect()]
 
 
