@@ -9,6 +9,12 @@ star: each member with the bucket's first, and with the two before it.
 Candidates are confirmed on their full sets of shingles, and confirmed links
 joined to components.
 
+A star misses links between members that are both unlike its centre. So each
+larger bucket that confirmed links leave in several components is compared
+whole: in blocks that all hold its most central node, and, if that does not
+join them, every block with every other. Only links that join components are
+kept, and a bucket that is one component needs no comparison.
+
 Documents with equal sets are one node throughout, and of each bucket a batch
 sends at most ``SENT_ON`` nodes to meet those of other batches; the others get
 their star at once. So large groups of copies send few rows.
@@ -26,6 +32,7 @@ from xxhash import xxh3_128_digest
 
 from clickstream.llm.repeated_passages import run_hashes, word_hashes
 from clickstream.operators.graph import connected_components
+from clickstream.operators.joins import join_replicated
 from clickstream.sources.storage import ensure_checkpoint_dir
 from clickstream.sources.tables import read_table
 
@@ -35,6 +42,9 @@ BAND_ROWS = 6
 BINS = BANDS * BAND_ROWS
 MEMBERS_PER_TASK = 1000
 SENT_ON = 8
+#: In a star of so many nodes each has met each.
+ALL_MET = 4
+BLOCK = 250
 
 _random = np.random.default_rng(17)
 BORROW_FROM = np.array([_random.permutation(BINS) for _ in range(BINS)])
@@ -170,6 +180,85 @@ def confirmed(documents: DataFrame, candidates: DataFrame, words_each: int, perc
     return sent.mapInArrow(compare, "a long, b long")
 
 
+def large_buckets(nodes: DataFrame) -> DataFrame:
+    """``key, node, component, centre, blocks`` of buckets whose star left pairs out; each node is its own component.
+
+    The centre is the node that is in most of these buckets, as the original of many variants is.
+    """
+    rows = nodes.select("node", F.explode("bands").alias("key")).distinct()
+    large = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > ALL_MET).checkpoint()
+    members = join_replicated(rows, large, "key").checkpoint()
+    places = members.groupBy("node").agg(F.count(F.lit(1)).alias("places"))
+    centres = (members.join(places, "node").groupBy("key")
+               .agg(F.max_by("node", F.struct("places", "node")).alias("centre")).checkpoint())
+    return join_replicated(members, centres, "key").select(
+        "key", "node", F.col("node").alias("component"), "centre", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+
+
+def merged(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with each ``component`` replaced by the one that it is now part of."""
+    into = components.select(F.col("node").alias("component"), F.col("component").alias("_into"))
+    return (rows.join(into, "component", "left")
+            .withColumn("component", F.coalesce("_into", "component")).drop("_into"))
+
+
+def unsettled_blocks(members: DataFrame, across: bool) -> DataFrame:
+    """``key, unit, node, component, block`` of buckets in several components.
+
+    A unit is a block with the bucket's centre or, if ``across``, two blocks.
+    """
+    mixed = members.groupBy("key").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    mine, every = F.pmod(F.xxhash64("node"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    rows = join_replicated(members, mixed.select("key").checkpoint(), "key").withColumn("block", mine)
+    if across:
+        rows = rows.withColumn("other", F.explode(every)).where("other <> block")
+        unit = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
+    else:
+        unit = F.explode(F.when(F.col("node") == F.col("centre"), every).otherwise(F.array("block")))
+    central = (F.col("node") == F.col("centre")).alias("central")
+    return rows.select("key", unit.alias("unit"), "node", "component", "block", central)
+
+
+def joining_links(sets: list[np.ndarray], components: np.ndarray, blocks: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+    """Pairs of components that similar non-empty sets join, none of them twice.
+
+    All sets are compared, or with ``blocks`` those of different blocks.
+    """
+    components, links = components.copy(), []
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    for i in range(len(sets) - 1):
+        apart = components[i + 1:] != components[i]
+        if blocks is not None:
+            apart &= blocks[i + 1:] != blocks[i]
+        if not apart.any():
+            continue
+        held = np.zeros(len(distinct), np.int64)
+        held[shingles[starts[i]:starts[i + 1]]] = 1
+        both = np.add.reduceat(held[shingles[starts[i + 1]:]], starts[i + 1:] - starts[i + 1])
+        near = apart & (100 * both >= percent * (sizes[i] + sizes[i + 1:] - both))
+        for other in np.unique(components[i + 1:][near]).tolist():
+            links.append((int(components[i]), other))
+            components[components == other] = components[i]
+    return links
+
+
+def settled(documents: DataFrame, units: DataFrame, across: bool, words_each: int, percent: int) -> DataFrame:
+    """``a, b``: the components that similar documents within a unit join."""
+    texts = documents.select(F.col("doc_id").alias("node"), "text").where("node is not null")
+
+    def compare(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by([("central", "descending"), ("node", "ascending")])
+        sets = [shingle_set(text.as_py(), words_each) for text in unit["text"]]
+        filled = np.flatnonzero([len(s) for s in sets])
+        components, blocks = (unit[name].to_numpy()[filled] for name in ("component", "block"))
+        links = joining_links([sets[i] for i in filled], components, blocks if across else None, percent) if len(filled) else []
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return join_replicated(texts, units, "node").groupBy("key", "unit").applyInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``doc_id, text``.
 
@@ -187,8 +276,13 @@ def group_near_duplicates(documents: DataFrame, words_each: int = 5, percent: in
                   .mapInArrow(stars_between_batches, "a long, b long").where("a <> b").distinct().checkpoint())
     links = confirmed(documents, candidates, words_each, percent)
     components = connected_components(links, "a", "b")
-    groups = (nodes.select("set_high", "set_low", "node").join(components, "node", "left")
-              .select("set_high", "set_low", F.coalesce("component", "node").alias("component")))
+    groups = merged(nodes.select("set_high", "set_low", F.col("node").alias("component")), components)
+    members = merged(large_buckets(nodes), components).checkpoint()
+    for across in (False, True):
+        units = unsettled_blocks(members, across).checkpoint()
+        if not units.isEmpty():
+            components = connected_components(settled(documents, units, across, words_each, percent), "a", "b")
+            groups, members = merged(groups, components), merged(members, components).checkpoint()
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
     return (sketched.drop("bands").join(groups, ["set_high", "set_low"], "left")
             .select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))

@@ -76,6 +76,32 @@ def test_near_duplicates_as_by_comparing_all_pairs(spark, rows, words_each):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(sets[r.doc_id]) for r in found)
 
 
+def variants_of_one_text(count: int, original: int) -> list[tuple[int, str]]:
+    """Made-up texts, each with eight other words than the text ``original``, so that they resemble only that one."""
+    words, rows = prose(20, 200), []
+    for i in range(count):
+        changed = dict.fromkeys(random.Random(i).sample(range(200), 8) if i != original else [])
+        rows.append((i, " ".join(f"v{i}w{k}" if k in changed else w for k, w in enumerate(words))))
+    return rows
+
+
+@pytest.mark.parametrize("block", [250, 20])
+def test_variants_join_an_original_that_is_not_their_first(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    documents = spark.createDataFrame(variants_of_one_text(300, original=150), DOCUMENTS).coalesce(1)
+    found = near_duplicates.group_near_duplicates(documents, words_each=2).collect()
+    assert {r.component_id for r in found} == {0}
+
+
+def test_blocks_are_compared_whole_and_with_each_other():
+    # Made-up sets in a chain: each is similar only to the ones beside it.
+    sets = [np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in (3, 0, 2, 4, 1)]
+    links = near_duplicates.joining_links(sets, np.arange(5), None, 80)
+    assert len(links) == 4 and {x for link in links for x in link} == set(range(5))
+    across = near_duplicates.joining_links(sets[:3], np.arange(3), np.array([0, 0, 1]), 80)
+    assert across == [(0, 2)]
+
+
 def test_no_documents_have_no_near_duplicates(spark):
     assert near_duplicates.group_near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
