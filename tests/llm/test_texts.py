@@ -93,6 +93,16 @@ def test_variants_join_an_original_that_is_not_their_first(spark, monkeypatch, b
     assert {r.component_id for r in found} == {0}
 
 
+def test_variants_of_different_batches_join_their_original(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 60)
+    try:
+        found = near_duplicates.group_near_duplicates(
+            spark.createDataFrame(variants_of_one_text(300, original=0), DOCUMENTS), words_each=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.component_id for r in found} == {0}
+
+
 def test_blocks_are_compared_whole_and_with_each_other():
     # Made-up sets in a chain: each is similar only to the ones beside it.
     sets = [np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in (3, 0, 2, 4, 1)]
