@@ -19,8 +19,14 @@ from clickstream.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents written in a language; those without any letter go."""
-    found = language_id.predict_languages(docs, language_id.trained_on(docs))
+    """Documents written in a language; those without any letter go.
+
+    Without labels to learn from there is no model, and every text with a letter stays.
+    """
+    model = language_id.trained_on(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_languages(docs, model)
     rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

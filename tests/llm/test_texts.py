@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from clickstream.llm import benchmark_leaks, language_id, near_duplicates, repeated_passages, toxicity
 
 DOCUMENTS = "doc_id long, text string"
@@ -142,6 +143,12 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language_id.predict_languages(odd, None).collect()} == {"und"}
 
 
+def test_texts_without_language_labels_stay(spark):
+    documents = spark.createDataFrame([(1, "some words", None), (2, "12 %%", None), (3, None, None), (4, "é", None)],
+                                      DOCUMENTS + ", lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, documents, "").collect()} == {1, 4}
+
+
 def test_gradients_match_small_steps():
     model = language_id.LanguageModel(["a", "b"], hidden=3)
     words, wanted = [b"ab", b"cde"], np.array([0, 1])
