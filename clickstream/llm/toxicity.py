@@ -30,15 +30,27 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
                "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 SEPARATORS = " .-_*"
 SYMBOLS = 64
-LONGEST_DISGUISE = 40
 SAMPLE_PER_LABEL = 2000
 REMEMBERED_WORDS = 400_000
 
-disguised = re.compile(rf"[^\W\d_].*[0134567895@$!|+(*]|[0134567895@$!|+(*].*[^\W\d_]|([^\W\d_])\1\1|^[^\W_](?:[ .\-_*][^\W_]){{2,}}$").search
-plain_end = re.compile(r"[^\w$@|+*]+$|([$*+|@])\1{2,}$").sub
+letter = re.compile(r"[^\W\d_]").search
+look_alike = re.compile(r"[013456789@$!|+(*]").search
+drawn_out = re.compile(r"([^\W\d_])\1\1|^[^\W_](?:[ .\-_*][^\W_]){2,}$").search
+plain_end = re.compile(r"[^\w$@|+*]+|([$*+|@])\1{2,}").match
 Batches = Iterable[pa.RecordBatch]
 
 
+def disguised(word: str) -> bool:
+    """Whether ``word`` mixes letters and look-alikes, repeats a letter or separates single ones."""
+    return bool(letter(word) and look_alike(word) or drawn_out(word))
+
+
+def without_plain_end(word: str) -> str:
+    """``word`` without closing punctuation; the end is matched backwards, in time linear in its length."""
+    end = plain_end(word[::-1])
+    return word[:len(word) - end.end()] if end else word
+
+
 def symbols(text: str) -> np.ndarray:
     """Character classes for the model: a to z, 37 classes of other letters, and 0 for all else."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
@@ -83,19 +95,26 @@ def lattice(word: str) -> list[list[tuple[str, float]]]:
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest original of ``word``: Viterbi over its lattice, with the last two symbols as states."""
-    paths = {(0, 0): (0.0, "")}
+    """The likeliest original of ``word``: Viterbi over its lattice, with the last two symbols as states.
+
+    A path is a chain of its parts, so the time grows with the word's length only.
+    """
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for options in [*lattice(word), [(" ", 0.0)]]:
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, parts) in paths.items():
             for original, cost in options:
                 x, y, total = a, b, score + cost
                 for s in symbols(original).tolist():
                     x, y, total = y, s, total + model[x, y, s]
                 if total > following.get((x, y), (-np.inf, ""))[0]:
-                    following[x, y] = total, text + original
+                    following[x, y] = total, (parts, original)
         paths = following
-    return max(paths.values())[1].strip()
+    chain, originals = max(paths.values(), key=lambda path: path[0])[1], []
+    while chain:
+        chain, original = chain
+        originals.append(original)
+    return "".join(reversed(originals)).strip()
 
 
 def tokens_of(text: str | None) -> list[str]:
@@ -119,14 +138,9 @@ class Restorer:
         self.model = model
 
     def features(self, token: str) -> set[str]:
-        """What the token's restored words are known by: themselves, and the starts of longer ones.
-
-        Tokens of over ``LONGEST_DISGUISE`` characters are taken as they are.
-        """
-        text = token
-        if len(token) <= LONGEST_DISGUISE:
-            text = plain_end("", token).lstrip("\"'([{<¿¡")
-            text = restore(text, self.model) if disguised(text) else text
+        """What the token's restored words are known by: themselves, and the starts of longer ones."""
+        text = without_plain_end(token).lstrip("\"'([{<¿¡")
+        text = restore(text, self.model) if disguised(text) else text
         words = [w for part in text.split() for w in [part.strip(".,;:!?\"')]}>")] if len(w) > 2]
         return {f"{w}$" for w in words} | {w[:k] for w in words for k in (4, 5, 6) if len(w) >= k}
 

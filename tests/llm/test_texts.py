@@ -175,9 +175,10 @@ def test_toxicity_of_disguised_insults(spark, data_dir):
     model = toxicity.character_model(documents)
     weights = toxicity.learn(toxicity.labelled_sample(documents, labels), toxicity.Restorer(model))
     # Made-up texts with insults in disguise, among them clean, empty and null ones.
-    texts = ["you l0ser", "an !diot", "i d i o t", "such tr@sh", "hello there", "", None, "3 + 4 = 7", "%" * 100_000]
+    texts = ["you l0ser", "an !diot", "i d i o t", "such tr@sh", "l" + "0" * 40 + "ser", "you-are-a-complete-l00ser-and-an-!d10t-ok",
+             "hello there", "", None, "3 + 4 = 7", "%" * 100_000]
     found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), model, weights).collect()
-    assert [r.score >= 0.3 for r in sorted(found)] == [True] * 4 + [False] * 5
+    assert [r.score >= 0.3 for r in sorted(found)] == [True] * 6 + [False] * 5
     held = labels.where(language_id.held_out(labels["doc_id"]))
     scored = toxicity.score_toxicity(documents, model, weights).join(held, "doc_id").collect()
     assert np.mean([(r.score >= 0.3) == (r.toxic == 1) for r in scored]) > 0.95
