@@ -5,7 +5,8 @@ positions are hashed, so a window still matches when the others were
 substituted. Seeds of the benchmark and of the documents are joined, and
 every hit is verified by laying the item over the document at that place:
 ``PASSAGE_WORDS`` words in a row must agree in all but ``SUBSTITUTED``, where
-words that a document's end cuts off count as substituted.
+words that a document's end cuts off count as substituted. A shorter item
+must occur whole and unchanged.
 
 Words are runs of letters and digits in lower case. Everything runs as
 DataFrame functions.
@@ -51,16 +52,30 @@ def agreeing_words(document: Column, item: Column, shift: Column) -> Column:
         F.slice(same, at, PASSAGE_WORDS), F.lit(0), lambda total, x: total + x)))
 
 
+def whole_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, agreeing_words`` where a document's ``words`` hold all words of an ``item`` in a row."""
+    sizes = [row["n"] for row in items.select(F.size("item").alias("n")).distinct().collect()]  # below PASSAGE_WORDS
+
+    def passages(n: int) -> Column:
+        places = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1))
+        return F.transform(F.coalesce(places, F.array().cast("array<int>")), lambda at: F.xxhash64(F.slice("words", at, n)))
+
+    found = F.array_distinct(F.concat(F.array().cast("array<bigint>"), *[passages(n) for n in sizes]))
+    whole = items.select("item_id", F.xxhash64("item").alias("passage"), F.size("item").alias("agreeing_words"))
+    return (join_replicated(documents.select("doc_id", F.explode(found).alias("passage")), whole, "passage")
+            .select("doc_id", "item_id", "agreeing_words").distinct())
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, agreeing_words`` for each document and item that share a passage.
 
     ``documents`` has ``doc_id, text`` and ``benchmark`` has ``item_id,
-    text``. Null texts and items of fewer than ``PASSAGE_WORDS`` words have no
-    passage. Repeated rows give one result.
+    text``. Items of fewer than ``PASSAGE_WORDS`` words are found whole only;
+    texts without words have no passage. Repeated rows give one result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("item"))
-             .where(F.size("item") >= PASSAGE_WORDS).distinct())
+    every = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
+    items, short = every.where(F.size("item") >= PASSAGE_WORDS), every.where(F.size("item") < PASSAGE_WORDS)
     item_seeds = (items.select("item_id", "item", F.explode(seed_hashes(F.col("item"))).alias("s"))
                   .select(F.col("s.seed").alias("seed"), "item_id", F.col("s.at").alias("item_at")))
     words = documents.select("doc_id", word_hashes(F.col("text")).alias("words"))
@@ -70,10 +85,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
     hits = hits.join(F.broadcast(items), "item_id") if fits_broadcast(items) else hits.join(items, "item_id")
     agree = agreeing_words(F.col("words"), F.col("item"), F.col("shift"))
-    return (join_replicated(words, hits, "doc_id")
-            .select("doc_id", "item_id", agree.alias("agreeing_words"))
-            .where(F.col("agreeing_words") >= PASSAGE_WORDS - SUBSTITUTED)
-            .groupBy("doc_id", "item_id").agg(F.max("agreeing_words").alias("agreeing_words")))
+    leaks = (join_replicated(words, hits, "doc_id")
+             .select("doc_id", "item_id", agree.alias("agreeing_words"))
+             .where(F.col("agreeing_words") >= PASSAGE_WORDS - SUBSTITUTED)
+             .groupBy("doc_id", "item_id").agg(F.max("agreeing_words").alias("agreeing_words")))
+    return leaks if short.isEmpty() else leaks.union(whole_items(words, short))
 
 
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -131,6 +131,15 @@ def test_leaks_tolerate_two_substitutions_in_thirteen_words(spark):
     assert benchmark_leaks.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_leak_only_as_a_whole(spark):
+    item, noise = prose(11, 5), prose(12, 20)
+    documents = spark.createDataFrame(
+        [(1, " ".join(noise + item)), (2, " ".join(item).upper()), (3, " ".join(item[:4] + noise)), (4, None), (5, "")], DOCUMENTS)
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, noise[3]), (2, ""), (3, None)], "item_id long, text string")
+    found = {tuple(r) for r in benchmark_leaks.find_leaks(documents, benchmark).collect()}
+    assert found == {(1, 0, 5), (2, 0, 5), (1, 1, 1), (3, 1, 1)}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language_id.trained_on(documents)
