@@ -21,6 +21,7 @@ from clickstream.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents written in a language; those without any letter go.
 
+    Only the want of letters rejects a text; which language the model finds, and how surely, decides nothing here.
     Without labels to learn from there is no model, and every text with a letter stays.
     """
     model = language_id.trained_on(docs)
