@@ -10,7 +10,6 @@ later, shorter documents find one that they fill exactly.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -20,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstream.llm.tokens import TextEncoder
+from clickstream.llm.tokens import TextEncoder, by_text_size
 from clickstream.sources.storage import ensure_checkpoint_dir
 from clickstream.sources.tables import read_table
 
@@ -66,15 +65,14 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, cap
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "piece", "start", "length", "ids_crc32")])
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), struct.pack("<I", end_id)
+        encoder = TextEncoder(tokenizer_file)
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                some = batch.slice(i, 1000)
+            for some in by_text_size(batch, 1):
                 rows = []
                 for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
-                    ids = memoryview(ids + end)
-                    rows += [(doc_id, k, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]))
-                             for k, (start, length) in enumerate(cut(len(ids) // 4, capacity))]
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    rows += [(doc_id, k, start, length, zlib.crc32(ids[start:start + length]))
+                             for k, (start, length) in enumerate(cut(len(ids), capacity))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
 
     return documents.select("doc_id", "text").mapInArrow(

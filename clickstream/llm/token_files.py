@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstream.llm import shards
-from clickstream.llm.tokens import TextEncoder
+from clickstream.llm.tokens import TextEncoder, by_text_size
 from clickstream.sources.storage import new_folder
 from clickstream.sources.tables import read_table
 
@@ -37,7 +37,7 @@ HEADER = struct.Struct("<8sIIIQ")
 BLOCK = struct.Struct("<IBH")
 BLOCK_IDS = 1024
 PACKED_SHARE = 0.9
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 
 
 def pack_block(ids: np.ndarray, packed_share: float = PACKED_SHARE) -> bytes:
@@ -116,27 +116,26 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
     The manifest has a row per file: ``part`` and ``number`` give the files'
     order, ``ids`` their size. Null and empty texts are just ``end_id``. Null
-    doc_ids come first, and rows that share one are ordered by text.
+    doc_ids come first, and rows that share one are ordered by a hash of the text.
     """
     schema = pa.schema([("file", pa.string()), ("part", pa.int64()), ("number", pa.int64()), ("ids", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), struct.pack("<I", end_id)
+        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], np.uint32)
         part, number = TaskContext.get().partitionId(), 0
         names, sizes, parts, held = [], [], [], 0
 
         def close() -> pa.RecordBatch:
-            data = pack_file(names, sizes, np.frombuffer(b"".join(parts), "<u4"))
+            data = pack_file(names, sizes, np.concatenate(parts).astype("<u4"))
             return pa.RecordBatch.from_pylist([{"file": shards.write_file(f"{folder}/files", ".ids", data), "part": part,
                                                 "number": number, "ids": held}], schema)
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                piece = batch.slice(i, 1000)
+            for piece in by_text_size(batch, 1):
                 names += piece.column(0).to_pylist()
                 for ids in encoder.encode(piece.column(1).to_pylist()):
                     parts += ids, end
-                    sizes.append(len(ids) // 4 + 1)
+                    sizes.append(len(ids) + 1)
                     held += sizes[-1]
                 if held >= FILE_IDS:
                     yield close()
@@ -144,8 +143,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         if names:
             yield close()
 
-    ordered = (documents.select("doc_id", "text").repartitionByRange("doc_id", "text")
-               .sortWithinPartitions("doc_id", "text"))
+    ordered = (documents.select("doc_id", "text").withColumn("hash", F.xxhash64("text")).repartitionByRange("doc_id", "hash")
+               .sortWithinPartitions("doc_id", "hash").drop("hash"))
     return shards.store_manifest(ordered.mapInArrow(write, "file string, part long, number long, ids long"), folder)
 
 

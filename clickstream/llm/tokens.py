@@ -1,60 +1,172 @@
 """Whole texts to token ids, fast on corpora whose words repeat.
 
 Byte-pair tokenizers split a text into words first and then encode every
-word by itself, so a word needs encoding once. ``TextEncoder`` cuts texts
-between a non-space and a following space or line feed, a place that no
-word crosses, encodes the distinct pieces and joins their ids. The result
+word by itself, so a word needs encoding once. Texts are cut between a
+non-space and a following space or line feed, a place that no word crosses;
+each distinct piece is encoded, and the pieces' ids are joined. The result
 equals encoding the whole text, for tokenizers whose words never span such
 a place (all whose split pattern allows white space only at a word's front).
 """
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-_pieces = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
+#: How byte-level tokenizers split a text into words.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+REMEMBERED_WORDS = 200_000
+#: Other white space before a space or line feed may form one word with it.
+_joins_space = re.compile(r"[^\S \n][ \n]").search
 
 
-class TextEncoder:
-    """Encodes texts with one tokenizer file, remembering at most ``remembered`` pieces.
+class Pieces(NamedTuple):
+    """Distinct pieces; text ``i`` consists of those numbered ``numbers[bounds[i]:bounds[i + 1]]``."""
+
+    distinct: list[str]
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+    def totals(self, of_piece: np.ndarray) -> np.ndarray:
+        """Each text's sum of a value that each distinct piece has."""
+        return np.diff(np.append(0, np.cumsum(of_piece[self.numbers]))[self.bounds])
+
+
+def cut(texts: list[str | None]) -> Pieces:
+    """``texts`` in pieces that tokenizers encode as in the whole text; a text that no cut is sure for is one piece."""
+    data = [(text or "").encode() for text in texts]
+    whole = b"".join(data)
+    starts = np.cumsum([0, *map(len, data)])
+    signs = np.frombuffer(whole, np.uint8)
+    space = (signs == 32) | (signs == 10)
+    first = space & ~np.append(True, space[:-1])[:len(space)]
+    if _joins_space("".join(filter(None, texts))):
+        for i in (i for i, text in enumerate(texts) if text and _joins_space(text)):
+            first[starts[i]:starts[i + 1]] = False
+    first[starts[:-1][np.diff(starts) > 0]] = True
+    places = np.append(np.flatnonzero(first), len(whole)).astype(np.int32)
+    found = pa.Array.from_buffers(pa.string(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(whole)]).dictionary_encode()
+    return Pieces(found.dictionary.to_pylist(), found.indices.to_numpy(), np.searchsorted(places, starts))
+
+
+def by_text_size(batch: pa.RecordBatch, column: int, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with up to ``most`` bytes of text in ``column`` together; a longer text comes alone."""
+    first, held = 0, 0
+    for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
+        if i > first and held + size > most:
+            yield batch.slice(first, i - first)
+            first, held = i, 0
+        held += size
+    if batch.num_rows:
+        yield batch.slice(first)
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of each start, ``size`` of them."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def encodable_together(pieces: list[str], most: int = 2000) -> Iterator[list[str]]:
+    """``pieces`` in consecutive groups whose joined text has their tokens.
+
+    All but a group's first start with a space or line feed, and all but its last end with neither.
+    """
+    start = 0
+    loose = {k for i, piece in enumerate(pieces) for k in (i * (piece[0] not in " \n"), (i + 1) * piece[-1].isspace())}
+    for i in sorted(loose | {*range(0, len(pieces), most), len(pieces)}):
+        if i > start:
+            yield pieces[start:i]
+        start = i
+
+
+def byte_signs() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it is visible."""
+    visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
 
-    Strings of special tokens inside a text are ordinary text.
+class ByteLevelEncoder:
+    """The ids that a byte-level tokenizer file gives, found by a faster library with the same vocabulary.
+
+    The file must split words by ``BYTE_LEVEL_WORDS`` and number its entries in
+    the order of their merges. Strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, vocabulary: dict[str, int]):
+        signs = byte_signs()
+        self.token_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            self.token_bytes[number] = bytes([signs[c] for c in token])
+        self.sizes = np.array([len(token) for token in self.token_bytes])
+        ranks = {token: number for number, token in enumerate(self.token_bytes) if token}
+        self.words = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @classmethod
+    def from_file(cls, tokenizer_file: str) -> ByteLevelEncoder | None:
+        """An encoder, or none if the file is not of the plain byte-level kind."""
+        with open(tokenizer_file, encoding="utf-8") as file:
+            content = json.load(file)
+        plain = content["normalizer"] is None and (content["pre_tokenizer"] or {}).get("type") == "ByteLevel"
+        return cls(content["model"]["vocab"]) if plain else None
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, piece after piece, and how many each piece has."""
+        ids = np.concatenate([np.zeros(0, np.uint32), *[self.words.encode_to_numpy("".join(some), disallowed_special=())
+                                                        for some in encodable_together(pieces)]])
+        return ids, sizes_by_bytes(self.sizes[ids], pieces)
+
+
+def sizes_by_bytes(token_sizes: np.ndarray, pieces: list[str]) -> np.ndarray:
+    """How many tokens each piece has, given that the tokens' bytes are those of the pieces."""
+    ends = np.cumsum(pc.binary_length(pa.array(pieces, pa.string())).to_numpy(), dtype=np.int64)
+    return np.diff(np.searchsorted(np.cumsum(token_sizes), ends, "right"), prepend=0)
+
+
+class WordEncoder:
+    """Runs a tokenizer's steps on pieces of text, its model only once per distinct word.
+
+    The ids of at most ``REMEMBERED_WORDS`` words are kept for later calls.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000, longest: int = 64):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
-        self.longest = longest
+    def __init__(self, tokenizer: Tokenizer):
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [(text, None)]
+        self.tokenize = tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode ``pieces`` in groups; the word numbers of a group's tokens tell whose they are."""
-        groups = [pieces[i:i + 500] for i in range(0, len(pieces), 500)]
-        encoded = self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
-        for group, result in zip(groups, encoded):
-            ids = np.array(result.ids, "<u4")
-            ends = np.searchsorted(np.array(result.word_ids, np.int64), np.arange(len(group) + 1))
-            data = ids.tobytes()
-            for piece, start, end in zip(group, ends[:-1].tolist(), ends[1:].tolist()):
-                self.known[piece] = data[4 * start:4 * end]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        split = [_pieces(text or "") for text in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = set().union(*split)
-        # White space other than space and line feed may join a word across a cut.
-        odd = {p for p in new if len(p) > self.longest or (p[-1].isspace() and p[-1] not in " \n")}
-        self._learn(list(new - odd))
-        known = self.known
-        return [b"".join([known[p] for p in pieces]) if odd.isdisjoint(pieces) else self._whole(text)
-                for text, pieces in zip(texts, split)]
+    def _ids(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            if len(self.known) >= REMEMBERED_WORDS:
+                self.known.clear()
+            found = self.known[word] = array("I", [token.id for token in self.tokenize(word)]).tobytes()
+        return found
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, piece after piece, and how many each piece has."""
+        found = [b"".join([self._ids(word) for word, _ in self.split(self.normalize(piece))]) for piece in pieces]
+        return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+
+class TextEncoder:
+    """Encodes texts with one tokenizer file. Strings of special tokens inside a text are ordinary text."""
+
+    def __init__(self, tokenizer_file: str):
+        self.pieces = ByteLevelEncoder.from_file(tokenizer_file) or WordEncoder(Tokenizer.from_file(tokenizer_file))
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers; a null text has none."""
+        pieces = cut(texts)
+        ids, sizes = self.pieces.encode(pieces.distinct)
+        found = ids[spread((np.cumsum(sizes) - sizes)[pieces.numbers], sizes[pieces.numbers])]
+        return np.split(found, np.cumsum(pieces.totals(sizes))[:-1]) if texts else []

@@ -2,11 +2,14 @@
 
 import hashlib
 import os
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from clickstream.llm import chat_examples, nearest_vectors, sequence_packing, shards, token_files, tokens, warc
 
@@ -55,15 +58,50 @@ def test_token_files_give_random_access():
     assert np.array_equal(file.document(3), ids[-1:]) and np.array_equal(file.document(2), ids[3:-1]) and not len(file.document(1))
 
 
+def direct_encoder(name):
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, name))
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+# Made-up texts: ties, rows without id, empty, null and long ones.
+ODD_ROWS = [(k * 7 % 40, f"text {k} Word, 'quoted' <|endoftext|>") for k in range(60)] + [
+    (None, "no id"), (None, None), (3, ""), (-5, "tab\t\n end "), (41, "long one " * 3000)]
+
+
+def test_token_files_hold_what_direct_encoding_gives(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_IDS", 100)
+    frame = spark.createDataFrame(ODD_ROWS, "doc_id long, text string").repartition(4)
+    manifest = token_files.write_token_files(frame, scratch, os.path.join(TOKENIZERS, "word_bpe_49k.json"), end_id=1)
+    assert manifest.count() > 3
+    got = sorted(token_files.read_token_files(manifest, scratch).collect(), key=lambda r: r.start)
+    encode = direct_encoder("word_bpe_49k.json")
+    ids = [(d, np.array([*encode(text), 1], "<u4")) for d, text in ODD_ROWS]
+    assert [r.doc_id for r in got] == sorted((d for d, _ in ODD_ROWS), key=lambda d: (d is not None, d))
+    assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == Counter((d, len(x), zlib.crc32(x.tobytes())) for d, x in ids)
+
+
+def test_packed_pieces_hold_what_direct_encoding_gives(spark):
+    frame = spark.createDataFrame(ODD_ROWS, "doc_id long, text string")
+    packed = sequence_packing.pack_documents(frame, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), end_id=2, capacity=64).collect()
+    encode, expected = direct_encoder("byte_bpe_50k.json"), Counter()
+    for doc_id, text in ODD_ROWS:
+        ids = np.array([*encode(text), 2], "<u4")
+        for k, (start, length) in enumerate(sequence_packing.cut(len(ids), 64)):
+            expected[doc_id, k, start, length, zlib.crc32(ids[start:start + length].tobytes())] += 1
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in packed) == expected
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(name):
-    encoder = tokens.TextEncoder(os.path.join(TOKENIZERS, name))
+    encoder, whole = tokens.TextEncoder(os.path.join(TOKENIZERS, name)), direct_encoder(name)
 
     @settings(deadline=None, max_examples=150)
     @given(st.lists(st.text(st.sampled_from(" \n\t 　ab'sé1.\x1c") | st.characters(codec="utf-8"), max_size=30), max_size=5))
     def check(texts):
         for text, ids in zip(texts, encoder.encode(texts)):
-            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids.tolist() == whole(text)
     check()
 
 
