@@ -111,11 +111,11 @@ class TokenFile:
         return found[start - first * self.block_ids:end - first * self.block_ids]
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
+def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_ids: int = FILE_IDS) -> DataFrame:
     """Encode ``doc_id, text`` and write the ids in ascending ``doc_id`` order; returns the manifest.
 
     The manifest has a row per file: ``part`` and ``number`` give the files'
-    order, ``ids`` their size. Null and empty texts are just ``end_id``. Null
+    order, ``ids`` their size, which is about ``file_ids`` at most. Null and empty texts are just ``end_id``. Null
     doc_ids come first, and rows that share one are ordered by a hash of the text.
     """
     schema = pa.schema([("file", pa.string()), ("part", pa.int64()), ("number", pa.int64()), ("ids", pa.int64())])
@@ -132,14 +132,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
         for batch in batches:
             for piece in by_text_size(batch, 1):
-                names += piece.column(0).to_pylist()
-                for ids in encoder.encode(piece.column(1).to_pylist()):
+                for doc_id, ids in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
+                    names.append(doc_id)
                     parts += ids, end
                     sizes.append(len(ids) + 1)
                     held += sizes[-1]
-                if held >= FILE_IDS:
-                    yield close()
-                    names, sizes, parts, held, number = [], [], [], 0, number + 1
+                    if held >= file_ids:
+                        yield close()
+                        names, sizes, parts, held, number = [], [], [], 0, number + 1
         if names:
             yield close()
 

@@ -69,10 +69,9 @@ ODD_ROWS = [(k * 7 % 40, f"text {k} Word, 'quoted' <|endoftext|>") for k in rang
     (None, "no id"), (None, None), (3, ""), (-5, "tab\t\n end "), (41, "long one " * 3000)]
 
 
-def test_token_files_hold_what_direct_encoding_gives(spark, scratch, monkeypatch):
-    monkeypatch.setattr(token_files, "FILE_IDS", 100)
+def test_token_files_hold_what_direct_encoding_gives(spark, scratch):
     frame = spark.createDataFrame(ODD_ROWS, "doc_id long, text string").repartition(4)
-    manifest = token_files.write_token_files(frame, scratch, os.path.join(TOKENIZERS, "word_bpe_49k.json"), end_id=1)
+    manifest = token_files.write_token_files(frame, scratch, os.path.join(TOKENIZERS, "word_bpe_49k.json"), end_id=1, file_ids=100)
     assert manifest.count() > 3
     got = sorted(token_files.read_token_files(manifest, scratch).collect(), key=lambda r: r.start)
     encode = direct_encoder("word_bpe_49k.json")

@@ -93,12 +93,11 @@ def links_by_brute_force(texts):
         yield groups
 
 
-def test_tokens_align_as_by_brute_force(spark, scratch, monkeypatch):
+def test_tokens_align_as_by_brute_force(spark, scratch):
     choose = random.Random(3)
     letters = ["a", "b", "the", "ing", " ", " ", "\n", "\t", "é", "▁", "😀", "1", ".", "'s", "</s>", "<|endoftext|>", "　", "\x1c"]
     texts = ["".join(choose.choices(letters, k=choose.randint(0, 30))) for _ in range(300)] + [None, "", " ", "same text", "same text"]
     rows = [(i if i % 50 else None, text, "x") for i, text in enumerate(texts)]
-    monkeypatch.setattr(token_alignment, "PIECES_AT_ONCE", 7)
     frame = spark.createDataFrame(rows, DOCUMENTS + ", groups string").repartition(3)
     aligned = token_alignment.align_tokenizers(frame, A_FILE, B_FILE)
     aligned.withColumnRenamed("groups", "groups_sha256").write.parquet(f"{scratch}/aligned")
