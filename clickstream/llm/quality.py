@@ -24,12 +24,12 @@ from pyspark.sql.types import ArrayType, DoubleType
 from clickstream.llm.language_id import held_out
 from clickstream.sources.tables import read_table
 
-#: A dictionary is built from at most so many pieces of texts, each of so many characters.
+#: At most so many documents of each label serve for the dictionaries, and as many for the curve.
+DOCUMENTS_PER_LABEL = 2000
+#: A dictionary is built from at most so many pieces of their texts, each of so many characters.
 PIECES_PER_LABEL = 20_000
 PIECE_CHARS = 400
 DICTIONARY_BYTES = 400_000
-#: The curve is fitted to at most so many documents of each label.
-CURVE_PER_LABEL = 2000
 COMPRESSED_AT_ONCE = 200
 LEVEL = 3
 #: Texts of fewer bytes than this are judged more by the labels' shares than by their own evidence.
@@ -106,18 +106,21 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """A model from the labelled documents that are not held out.
 
     Two thirds of them may give pieces to the dictionaries, the others serve to
-    fit the curve. Without text for both labels every score is the same.
+    fit the curve, so no document does both. Without text for both labels every score is the same.
     """
     known = labels.select("doc_id", "quality").where("quality in (0, 1)").where(~held_out(F.col("doc_id"))).distinct()
     for_curve = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 3
     texts = documents.select("doc_id", "text").where("text <> ''")
+
+    def sample(ids: DataFrame) -> DataFrame:
+        return texts.join(F.broadcast(_first(ids, DOCUMENTS_PER_LABEL, "doc_id")), "doc_id")
+
     starts = F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(PIECE_CHARS)))
-    pieces = (texts.join(known.where(~for_curve), "doc_id").select("doc_id", "quality", "text", starts.alias("start"))
+    pieces = (sample(known.where(~for_curve)).select("doc_id", "quality", "text", starts.alias("start"))
               .select("doc_id", "quality", "start", F.substring("text", F.col("start"), F.lit(PIECE_CHARS)).alias("piece")))
     rows = sorted(_first(pieces, PIECES_PER_LABEL, "doc_id", "start", "piece").collect())
     model = QualityModel(tuple(build_dictionary([r["piece"].encode() for r in rows if r["quality"] == k]) for k in (0, 1)))
-    chosen = texts.join(F.broadcast(_first(known.where(for_curve), CURVE_PER_LABEL, "doc_id")), "doc_id")
-    seen = gather_evidence(chosen, model, "quality").collect()
+    seen = gather_evidence(sample(known.where(for_curve)), model, "quality").collect()
     if seen:
         model.curve = fit_curve(np.array([r["evidence"] for r in seen]), np.array([r["quality"] for r in seen]))
     return model
