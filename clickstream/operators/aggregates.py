@@ -60,6 +60,23 @@ def group_collect_chunked(df: DataFrame, key: str, fields: list[str], alias: str
     return bags.select(key, (F.shiftleft("_part", 32) + F.col("_cut")).alias("chunk"), alias)
 
 
+def number_chunks(df: DataFrame, key: str, chunk_rows: int, alias: str) -> DataFrame:
+    """``df`` with its rows dealt to chunks 0, 1, ... of ``chunk_rows`` rows per key; only the last holds fewer.
+
+    Rows are numbered within each input partition, after those of the key's
+    earlier partitions, so a hot key's rows are spread over many tasks. A lost
+    task reproduces its numbers if ``df`` is read in a fixed order, as stored files are.
+    """
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", 33))
+    before = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (rows.groupBy(F.col(key).alias("_key"), F.col("_part").alias("_of")).agg(F.count(F.lit(1)).alias("_count"))
+              .select("_key", "_of", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(key, "_part").orderBy("_row")) - 1
+    placed = rows.withColumn("_place", place).join(counts, (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_of")))
+    chunk = F.floor((F.col("_before") + F.col("_place")) / F.lit(chunk_rows))
+    return placed.withColumn(alias, chunk).drop("_row", "_part", "_place", "_key", "_of", "_before")
+
+
 def sort_within_group(df: DataFrame, keys: Keys, value: Column | str, alias: str) -> DataFrame:
     """Per key, its values as an ascending array (repeats kept)."""
     return df.groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias(alias))

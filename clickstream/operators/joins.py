@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstream.operators.aggregates import number_chunks
+
 # Largest side that join_replicated will broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -134,3 +136,27 @@ def cogroup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         F.coalesce(left_bag, F.array().cast(ltype)).alias(left_bag),
         F.coalesce(right_bag, F.array().cast(rtype)).alias(right_bag),
     )
+
+
+def cogroup_chunks(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                   left_fields: list[str], right_fields: list[str],
+                   left_bag: str, right_bag: str, key_alias: str, chunk_rows: int) -> DataFrame:
+    """``cogroup`` with at most ``chunk_rows`` rows in a bag: a row per key and pair of chunks.
+
+    Each row of one side meets each row of the other side's key in exactly one
+    result row (``chunk`` and ``other_chunk`` tell them apart). Rows of a key
+    that the other side lacks come with an empty bag.
+    """
+    sides = []
+    for df, key, fields, chunk in ((left, left_key, left_fields, "chunk"), (right, right_key, right_fields, "other_chunk")):
+        rows = df.select(F.col(key).alias(key_alias), F.struct(*fields).alias("_row_fields"))
+        sides.append(number_chunks(rows, key_alias, chunk_rows, chunk))
+    chunks = [rows.select(key_alias, chunk).distinct() for rows, chunk in zip(sides, ("chunk", "other_chunk"))]
+    # Chunks are few per key, so meeting by key alone is cheap; rows then meet by key and chunk.
+    pairs = chunks[0].join(chunks[1], key_alias, "full").na.fill(0, ["chunk", "other_chunk"])
+    place, bags = [key_alias, "chunk", "other_chunk"], []
+    for rows, chunk, bag in zip(sides, ("chunk", "other_chunk"), (left_bag, right_bag)):
+        bags.append(rows.join(pairs, [key_alias, chunk]).groupBy(*place).agg(F.collect_list("_row_fields").alias(bag)))
+    joined = bags[0].join(bags[1], place, "full")
+    return joined.select(*place, *[F.coalesce(bag, F.array().cast(joined.schema[bag].dataType)).alias(bag)
+                                   for bag in (left_bag, right_bag)])

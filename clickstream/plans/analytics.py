@@ -17,7 +17,7 @@ from clickstream.functions.nested import bag_maps, map_text_lookup
 from clickstream.functions.text import nullable_int
 from clickstream.operators.aggregates import group_collect, group_collect_chunked, sort_within_group
 from clickstream.operators.graph import connected_components
-from clickstream.operators.joins import cogroup, join_replicated, join_salted
+from clickstream.operators.joins import cogroup, cogroup_chunks, join_replicated, join_salted
 from clickstream.operators.relational import subtract_rows
 from clickstream.operators.sessions import sessionize
 from clickstream.plans.reports import revenue, timespent
@@ -324,17 +324,15 @@ def user_view_cogroup(views: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def user_view_cogroup_chunks(views: DataFrame, users: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
-    """The bags of ``user_view_cogroup`` cut into chunks of at most ``chunk_rows`` views and records.
+    """The bags of ``user_view_cogroup`` in chunks of at most ``chunk_rows`` views and as many records.
 
-    The union of a name's chunks is its pair of bags; a chunk may hold rows of one side only.
+    Each view meets each record of its name in exactly one row, so work on
+    (view, record) pairs needs no more than one row at a time.
     """
-    rows = (views.select("user_name", F.struct(*_COGROUPED_VIEW).alias("view"))
-            .unionByName(users.select(F.col("name").alias("user_name"), F.struct(*_COGROUPED_RECORD).alias("record")),
-                         allowMissingColumns=True))
-    chunks = group_collect_chunked(rows, "user_name", ["view", "record"], "rows", chunk_rows)
-    return chunks.select("user_name", "chunk", *[
-        F.array_sort(F.filter(F.col(f"rows.{side}"), lambda r: r.isNotNull())).alias(f"{side}s")
-        for side in ("view", "record")])
+    bags = cogroup_chunks(views, users, "user_name", "name", _COGROUPED_VIEW, _COGROUPED_RECORD,
+                          "views", "records", "user_name", chunk_rows)
+    return bags.select("user_name", "chunk", "other_chunk", F.array_sort("views").alias("views"),
+                       F.array_sort("records").alias("records"))
 
 
 def sorted_revenues_per_user(views: DataFrame) -> DataFrame:

@@ -36,17 +36,22 @@ def test_user_view_cogroup(spark, odd):
         assert r.views or r.records
 
 
-def test_cogroup_chunks_are_bounded_and_hold_every_row(spark, odd):
+def test_cogroup_chunks_pair_all_rows_of_a_name(spark, odd):
     views, users = tables.page_views(spark, odd), tables.users(spark, odd)
-    seen, records = defaultdict(list), defaultdict(list)
-    for r in analytics.user_view_cogroup_chunks(views, users, chunk_rows=3).collect():
-        assert 1 <= len(r["views"]) + len(r["records"]) <= 3
-        seen[r.user_name] += r["views"]
-        records[r.user_name] += r["records"]
+    pieces = defaultdict(lambda: ({}, {}, set()))
+    for r in analytics.user_view_cogroup_chunks(views, users, chunk_rows=2).collect():
+        assert len(r["views"]) <= 2 and len(r["records"]) <= 2 and r["views"] + r["records"]
+        seen, records, pairs = pieces[r.user_name]
+        assert seen.setdefault(r.chunk, r["views"]) == r["views"]
+        assert records.setdefault(r.other_chunk, r["records"]) == r["records"]
+        assert (r.chunk, r.other_chunk) not in pairs
+        pairs.add((r.chunk, r.other_chunk))
     whole = analytics.user_view_cogroup(views, users).collect()
-    assert {r.user_name: (sorted(seen[r.user_name]), sorted(records[r.user_name])) for r in whole} == \
-        {r.user_name: (r["views"], r["records"]) for r in whole}
-    assert len(seen) == len(whole)
+    assert any(len(r["views"]) > 2 and len(r["records"]) > 1 for r in whole) and len(pieces) == len(whole)
+    for r in whole:
+        seen, records, pairs = pieces[r.user_name]
+        assert sorted(sum(seen.values(), [])) == r["views"] and sorted(sum(records.values(), [])) == r["records"]
+        assert len(pairs) == len(seen) * len(records)
 
 
 def test_revenue_counts_spell_out_the_sorted_revenues(spark, odd):
