@@ -11,9 +11,12 @@ joined to components.
 
 A star misses links between members that are both unlike its centre. So each
 larger bucket that confirmed links leave in several components is compared
-whole: in blocks that all hold its most central node, and, if that does not
-join them, every block with every other. Only links that join components are
-kept, and a bucket that is one component needs no comparison.
+again, in blocks that all hold its most central node; a bucket of one block is
+so compared whole. The nodes of larger buckets then meet once more in buckets
+of those that agree in a second band. Work grows with a bucket's members, not
+with their pairs: two sets of similarity 0.8 whose only link lies in a bucket of
+several blocks, and that neither a centre nor another text joins, are missed
+with a probability of 1.4%.
 
 Documents with equal sets are one node throughout, and of each bucket a batch
 sends at most ``SENT_ON`` nodes to meet those of other batches; the others get
@@ -26,7 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -45,6 +48,8 @@ SENT_ON = 8
 #: In a star of so many nodes each has met each.
 ALL_MET = 4
 BLOCK = 250
+#: How many bands further the second bands are with which large buckets are divided.
+FINER_BANDS = (1, 7, 13)
 
 _random = np.random.default_rng(17)
 BORROW_FROM = np.array([_random.permutation(BINS) for _ in range(BINS)])
@@ -180,21 +185,6 @@ def confirmed(documents: DataFrame, candidates: DataFrame, words_each: int, perc
     return sent.mapInArrow(compare, "a long, b long")
 
 
-def large_buckets(nodes: DataFrame) -> DataFrame:
-    """``key, node, component, centre, blocks`` of buckets whose star left pairs out; each node is its own component.
-
-    The centre is the node that is in most of these buckets, as the original of many variants is.
-    """
-    rows = nodes.select("node", F.explode("bands").alias("key")).distinct()
-    large = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > ALL_MET).checkpoint()
-    members = join_replicated(rows, large, "key").checkpoint()
-    places = members.groupBy("node").agg(F.count(F.lit(1)).alias("places"))
-    centres = (members.join(places, "node").groupBy("key")
-               .agg(F.max_by("node", F.struct("places", "node")).alias("centre")).checkpoint())
-    return join_replicated(members, centres, "key").select(
-        "key", "node", F.col("node").alias("component"), "centre", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-
-
 def merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     """``rows`` with each ``component`` replaced by the one that it is now part of."""
     into = components.select(F.col("node").alias("component"), F.col("component").alias("_into"))
@@ -202,36 +192,52 @@ def merged(rows: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("_into", "component")).drop("_into"))
 
 
-def unsettled_blocks(members: DataFrame, across: bool) -> DataFrame:
-    """``key, unit, node, component, block`` of buckets in several components.
+def in_buckets(nodes: DataFrame) -> DataFrame:
+    """``key, node, component, finer`` for each band of ``node, component, bands``; ``finer`` are some other bands' keys."""
+    def at(place: Column, key: Column) -> Column:
+        others = [F.get("bands", (place + step) % BANDS) for step in FINER_BANDS]
+        return F.struct(key.alias("key"), F.array(*others).alias("finer"))
+
+    bands = F.explode(F.transform("bands", lambda key, place: at(place, key))).alias("band")
+    return nodes.select("node", "component", bands).select("band.key", "node", "component", "band.finer")
+
 
-    A unit is a block with the bucket's centre or, if ``across``, two blocks.
+def unsettled_buckets(rows: DataFrame, least: int) -> DataFrame:
+    """The ``rows`` of buckets of ``least`` nodes or more in several components, with ``centre`` and number of ``blocks``.
+
+    The centre is the node that is in most of these buckets, as the original of many variants is.
     """
-    mixed = members.groupBy("key").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    mixed = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), (F.min("component") < F.max("component")).alias("mixed"))
+             .where(F.col("mixed") & (F.col("size") >= least)).drop("mixed").checkpoint())
+    members = join_replicated(rows, mixed, "key").checkpoint()
+    places = members.groupBy("node").agg(F.count(F.lit(1)).alias("places"))
+    centres = (members.join(places, "node").groupBy("key")
+               .agg(F.max_by("node", F.struct("places", "node")).alias("centre")).checkpoint())
+    return join_replicated(members, centres, "key").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+
+
+def blocks_of(members: DataFrame) -> DataFrame:
+    """``key, block, node, component, central``: each bucket in blocks of about ``BLOCK`` nodes that all hold its centre."""
     mine, every = F.pmod(F.xxhash64("node"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    rows = join_replicated(members, mixed.select("key").checkpoint(), "key").withColumn("block", mine)
-    if across:
-        rows = rows.withColumn("other", F.explode(every)).where("other <> block")
-        unit = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-    else:
-        unit = F.explode(F.when(F.col("node") == F.col("centre"), every).otherwise(F.array("block")))
-    central = (F.col("node") == F.col("centre")).alias("central")
-    return rows.select("key", unit.alias("unit"), "node", "component", "block", central)
+    central = F.col("node") == F.col("centre")
+    return members.select("key", F.explode(F.when(central, every).otherwise(F.array(mine))).alias("block"), "node", "component",
+                          central.alias("central"))
 
 
-def joining_links(sets: list[np.ndarray], components: np.ndarray, blocks: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
-    """Pairs of components that similar non-empty sets join, none of them twice.
+def finer_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes of buckets of several blocks, in buckets of those that agree in a second band too."""
+    finer = F.explode(F.transform("finer", lambda other: F.xxhash64("key", other))).alias("key")
+    return merged(members.where("blocks > 1"), components).select(finer, "node", "component", "finer")
 
-    All sets are compared, or with ``blocks`` those of different blocks.
-    """
+
+def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of components that similar non-empty sets join, none of them twice."""
     components, links = components.copy(), []
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
     for i in range(len(sets) - 1):
         apart = components[i + 1:] != components[i]
-        if blocks is not None:
-            apart &= blocks[i + 1:] != blocks[i]
         if not apart.any():
             continue
         held = np.zeros(len(distinct), np.int64)
@@ -244,19 +250,18 @@ def joining_links(sets: list[np.ndarray], components: np.ndarray, blocks: np.nda
     return links
 
 
-def settled(documents: DataFrame, units: DataFrame, across: bool, words_each: int, percent: int) -> DataFrame:
-    """``a, b``: the components that similar documents within a unit join."""
+def settled(documents: DataFrame, blocks: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """``a, b``: the components that similar documents within a block join."""
     texts = documents.select(F.col("doc_id").alias("node"), "text").where("node is not null")
 
-    def compare(unit: pa.Table) -> pa.Table:
-        unit = unit.sort_by([("central", "descending"), ("node", "ascending")])
-        sets = [shingle_set(text.as_py(), words_each) for text in unit["text"]]
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("central", "descending"), ("node", "ascending")])
+        sets = [shingle_set(text.as_py(), words_each) for text in block["text"]]
         filled = np.flatnonzero([len(s) for s in sets])
-        components, blocks = (unit[name].to_numpy()[filled] for name in ("component", "block"))
-        links = joining_links([sets[i] for i in filled], components, blocks if across else None, percent) if len(filled) else []
+        links = joining_links([sets[i] for i in filled], block["component"].to_numpy()[filled], percent) if len(filled) else []
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return join_replicated(texts, units, "node").groupBy("key", "unit").applyInArrow(compare, "a long, b long").distinct()
+    return join_replicated(texts, blocks, "node").groupBy("key", "block").applyInArrow(compare, "a long, b long").distinct()
 
 
 def group_near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -276,13 +281,15 @@ def group_near_duplicates(documents: DataFrame, words_each: int = 5, percent: in
                   .mapInArrow(stars_between_batches, "a long, b long").where("a <> b").distinct().checkpoint())
     links = confirmed(documents, candidates, words_each, percent)
     components = connected_components(links, "a", "b")
-    groups = merged(nodes.select("set_high", "set_low", F.col("node").alias("component")), components)
-    members = merged(large_buckets(nodes), components).checkpoint()
-    for across in (False, True):
-        units = unsettled_blocks(members, across).checkpoint()
-        if not units.isEmpty():
-            components = connected_components(settled(documents, units, across, words_each, percent), "a", "b")
-            groups, members = merged(groups, components), merged(members, components).checkpoint()
+    groups = merged(nodes.withColumn("component", F.col("node")), components).checkpoint()
+    buckets = in_buckets(groups)
+    for least in (ALL_MET + 1, 2):
+        members = unsettled_buckets(buckets, least).checkpoint()
+        if members.isEmpty():
+            break
+        components = connected_components(settled(documents, blocks_of(members), words_each, percent), "a", "b")
+        groups, buckets = merged(groups, components), finer_buckets(members, components)
+    groups = groups.select("set_high", "set_low", "component")
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
     return (sketched.drop("bands").join(groups, ["set_high", "set_low"], "left")
             .select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))

@@ -104,13 +104,12 @@ def test_variants_of_different_batches_join_their_original(spark):
     assert {r.component_id for r in found} == {0}
 
 
-def test_blocks_are_compared_whole_and_with_each_other():
+def test_blocks_are_compared_whole():
     # Made-up sets in a chain: each is similar only to the ones beside it.
     sets = [np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in (3, 0, 2, 4, 1)]
-    links = near_duplicates.joining_links(sets, np.arange(5), None, 80)
+    links = near_duplicates.joining_links(sets, np.arange(5), 80)
     assert len(links) == 4 and {x for link in links for x in link} == set(range(5))
-    across = near_duplicates.joining_links(sets[:3], np.arange(3), np.array([0, 0, 1]), 80)
-    assert across == [(0, 2)]
+    assert near_duplicates.joining_links(sets[:3], np.array([7, 3, 7]), 80) == []
 
 
 def test_no_documents_have_no_near_duplicates(spark):
