@@ -161,19 +161,19 @@ def ratings_totals(spark: SparkSession, output: str) -> DataFrame:
 
 # Dataset-level jobs: stream a stored table to its end and return the result.
 
-def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+def run_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     base = storage.new_folder(spark, purpose)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def _views_stream(spark: SparkSession, root: str) -> DataFrame:
+def page_views_of(spark: SparkSession, root: str) -> DataFrame:
     raw = sources.table_stream(spark, root, schemas.PAGE_VIEWS, sources.PAGE_VIEW_SCHEMA)
     return sources.page_view_stream(raw)
 
 
 def stream_load_view_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw lines of a dataset through the loader; return the loaded rows."""
-    output, checkpoint = _folders(spark, "stream-view-lines")
+    output, checkpoint = run_folders(spark, "stream-view-lines")
     lines = sources.table_stream(spark, root, schemas.PAGE_VIEW_LINES, sources.LINE_SCHEMA)
     start_view_line_load(lines, output, checkpoint).awaitTermination()
     return read_loaded(spark, output)
@@ -181,7 +181,7 @@ def stream_load_view_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_quarantined_view_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw lines of a dataset through the loader; return the quarantined lines."""
-    output, checkpoint = _folders(spark, "stream-view-lines")
+    output, checkpoint = run_folders(spark, "stream-view-lines")
     lines = sources.table_stream(spark, root, schemas.PAGE_VIEW_LINES, sources.LINE_SCHEMA)
     start_view_line_load(lines, output, checkpoint).awaitTermination()
     return read_quarantined(spark, output)
@@ -189,44 +189,44 @@ def stream_quarantined_view_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_links_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Running links per user over the streamed page views, after the last row."""
-    output, checkpoint = _folders(spark, "stream-links-per-user")
-    start_links_per_user(_views_stream(spark, root), output, checkpoint).awaitTermination()
+    output, checkpoint = run_folders(spark, "stream-links-per-user")
+    start_links_per_user(page_views_of(spark, root), output, checkpoint).awaitTermination()
     return links_per_user_totals(spark, output)
 
 
 def stream_daypart_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running day-part counts per user over the streamed page views."""
-    output, checkpoint = _folders(spark, "stream-daypart-counts")
-    start_daypart_counts(_views_stream(spark, root), output, checkpoint).awaitTermination()
+    output, checkpoint = run_folders(spark, "stream-daypart-counts")
+    start_daypart_counts(page_views_of(spark, root), output, checkpoint).awaitTermination()
     return daypart_totals(spark, output)
 
 
 def stream_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Views and revenue per hour of the day over the streamed page views, after the last row."""
-    output, checkpoint = _folders(spark, "stream-hourly-traffic")
-    start_hourly_traffic(_views_stream(spark, root), output, checkpoint).awaitTermination()
+    output, checkpoint = run_folders(spark, "stream-hourly-traffic")
+    start_hourly_traffic(page_views_of(spark, root), output, checkpoint).awaitTermination()
     return hourly_traffic_totals(spark, output, ended=True)
 
 
 def stream_revenue_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue per registered user over the streamed page views."""
-    output, checkpoint = _folders(spark, "stream-revenue-per-user")
-    start_revenue_per_user(_views_stream(spark, root), tables.users(spark, root), output,
+    output, checkpoint = run_folders(spark, "stream-revenue-per-user")
+    start_revenue_per_user(page_views_of(spark, root), tables.users(spark, root), output,
                            checkpoint).awaitTermination()
     return revenue_totals(spark, output)
 
 
 def stream_unregistered_users(spark: SparkSession, root: str) -> DataFrame:
     """Unregistered names emitted once each over the streamed page views."""
-    output, checkpoint = _folders(spark, "stream-unregistered-users")
-    start_unregistered_users(_views_stream(spark, root), tables.users(spark, root), output,
+    output, checkpoint = run_folders(spark, "stream-unregistered-users")
+    start_unregistered_users(page_views_of(spark, root), tables.users(spark, root), output,
                              checkpoint).awaitTermination()
     return spark.read.parquet(output)
 
 
 def stream_ratings_average(spark: SparkSession, root: str) -> DataFrame:
     """Running rating count and mean per catalogued track over the streamed ratings."""
-    output, checkpoint = _folders(spark, "stream-ratings-average")
+    output, checkpoint = run_folders(spark, "stream-ratings-average")
     ratings = sources.table_stream(spark, root, schemas.RATINGS, sources.RATING_SCHEMA)
     start_ratings_average(ratings, tables.tracks(spark, root), output, checkpoint).awaitTermination()
     return ratings_totals(spark, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -21,7 +22,8 @@ _SNAPSHOTS = "batch_id long, folder string"
 def start_changelog(totals: DataFrame, output: str, checkpoint: str, keys: list[str],
                     finalize: Callable[[DataFrame], DataFrame] | None = None,
                     trigger: Trigger = AVAILABLE_NOW, name: str | None = None,
-                    all_keys: bool = False, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+                    all_keys: bool = False, snapshot_every: int = SNAPSHOT_EVERY,
+                    after_batch: Callable[[], None] | None = None) -> StreamingQuery:
     """Run a streaming aggregation, writing each batch's changed keys under ``output``.
 
     With ``all_keys`` every batch writes all keys, for aggregations that have only a few.
@@ -33,6 +35,7 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str, keys: list[
     nothing in ``running_totals`` and no earlier output is ever removed.
     Every ``snapshot_every`` batches the latest values of all ``keys`` are
     written as a snapshot, and readers take only later changes beside it.
+    ``after_batch`` runs once a batch's changes are stored.
     """
     folder = output.rstrip("/")
     _list_snapshot(totals.sparkSession, folder)
@@ -48,6 +51,8 @@ def start_changelog(totals: DataFrame, output: str, checkpoint: str, keys: list[
                 f"{folder}/_snapshots/{name}")
             # Readers look for this row, so they never see half a snapshot.
             _list_snapshot(spark, folder, batch_id, name)
+        if after_batch:
+            after_batch()
 
     writer = (totals.writeStream.outputMode("complete" if all_keys else "update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
@@ -80,6 +85,19 @@ def running_totals(spark: SparkSession, output: str, keys: list[str], values: li
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def publish(rows: DataFrame, table: str) -> None:
+    """Replace the result table ``table``; readers see its former rows until all new ones are written."""
+    number = time.time_ns()
+    name = f"{number}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{table}/_snapshots/{name}")
+    _list_snapshot(rows.sparkSession, table, number, name)
+
+
+def published(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that ``publish`` wrote last."""
+    return spark.read.parquet(f"{table}/_snapshots/{latest_snapshot(spark, table).folder}")
+
+
 def start_file_sink(rows: DataFrame, output: str, checkpoint: str, partition_by: list[str] | None = None,
                     trigger: Trigger = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
     """Append a stream of rows to a Parquet folder, each batch committed exactly once."""

@@ -3,13 +3,16 @@
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from clickstream import schemas
 from clickstream.plans import loading, ratings, reports
+from clickstream.plans import sql as reference
 from clickstream.sources import tables
-from clickstream.streaming import jobs, sources
+from clickstream.streaming import jobs, sources, visits
 from clickstream.streaming.sinks import latest_snapshot, running_totals, start_changelog
+from tests.compare import duck, duck_rows, same_rows, spark_rows
 
 
 def rows(df):
@@ -163,3 +166,29 @@ def test_hours_close_two_hours_after_their_end_and_take_late_views(spark, scratc
     assert arrive(("11", "3")) == [(0, 3, 4.5)]
     everything = jobs.hourly_traffic_totals(spark, output, ended=True).collect()
     assert sorted(tuple(r) for r in everything) == [(0, 3, 4.5), (2, 1, 1.0), (3, 1, 2.0)]
+
+
+@pytest.mark.parametrize("result, expected", [("sessions", "idle_gap_sessions"), ("follow_ups", "next_views_after_searches")])
+def test_visits_survive_restarts_and_late_views(spark, sf001, landed_views, scratch, result, expected):
+    landing, staged = landed_views
+
+    def start(views, output, checkpoint):
+        return visits.start_visits(views, output, checkpoint, result)
+
+    output = run_in_two_sessions(spark, landing, staged, start, lambda: views_stream(spark, landing), scratch)
+    open_now = visits.published_visits(spark, output, result).count()
+    visits.publish_visits(spark, output, result, ended=True)
+    final = visits.published_visits(spark, output, result)
+    ok, why = same_rows(spark_rows(final), duck_rows(duck(sf001), reference.load(expected)))
+    assert ok, why
+    assert 0 < open_now < final.count()
+
+
+def test_visits_are_published_once_settled(spark):
+    counts = spark.createDataFrame([("a", "x", "", 0, 1, 0.0), ("a", "x", "t", 100, 2, 1.5), ("a", "y", "t", 5000, 1, 0.0)],
+                                   "user_name string, ip_addr string, query_term string, second int, views long, revenue double")
+    assert rows(visits.sessions_so_far(counts)) == [("a", "x", 0, 100, 3, 1.5, 9100), ("a", "y", 5000, 5000, 1, 0.0, 14000)]
+    found = visits.follow_ups_so_far(counts.union(counts.limit(1).selectExpr("user_name", "ip_addr", "'u'", "second", "views", "revenue")))
+    assert sorted(map(str, found.drop("settled_at").collect())) == sorted(map(str, [
+        Row(user_name="a", query_term="u", day_second=0, next_second=100), *[Row(user_name="a", query_term="t", day_second=100, next_second=None)] * 2,
+        Row(user_name="a", query_term="t", day_second=5000, next_second=None)]))
