@@ -48,8 +48,10 @@ def agreeing_words(document: Column, item: Column, shift: Column) -> Column:
     """The most words that agree in any ``PASSAGE_WORDS`` of an item laid over a document at ``shift``."""
     same = F.transform(item, lambda word, i: F.coalesce(
         F.when(i + shift >= 0, (F.get(document, i + shift) == word).cast("int")), F.lit(0)))
-    return F.array_max(F.transform(F.sequence(F.lit(1), F.size(item) - PASSAGE_WORDS + 1), lambda at: F.aggregate(
-        F.slice(same, at, PASSAGE_WORDS), F.lit(0), lambda total, x: total + x)))
+    starts = F.sequence(F.lit(1), F.size(item) - PASSAGE_WORDS + 1)
+    # Within a transform of one element, the comparison is made once and not for every passage.
+    return F.transform(F.array(same), lambda equal: F.array_max(F.transform(starts, lambda at: F.aggregate(
+        F.slice(equal, at, PASSAGE_WORDS), F.lit(0), lambda total, x: total + x))))[0]
 
 
 def whole_items(documents: DataFrame, items: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from clickstream.sources.tables import read_table
 
@@ -28,9 +29,11 @@ SAMPLE_PER_LANGUAGE = 300
 SAMPLING_TASKS = 256
 HIDDEN = 16
 SEGMENT_BYTES = 48
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
-letters = re.compile(r"[^\W\d_]+").findall
+#: Numbers such as ½, ² and Ⅷ, which a pattern for word characters would take for letters; none lies above U+1FFFF.
+_numbers = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())
+letters = re.compile(rf"[^\W\d_{_numbers}]+").findall
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -221,23 +224,27 @@ def labelled_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     return [(row["lang"], row["text"]) for row in rows.orderBy("lang", "place").collect()]
 
 
-def predict_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id, lang_pred, score`` for each row of ``doc_id, text``.
+def predict_languages(documents: DataFrame, model: LanguageModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``lang_pred, score`` and the columns ``keep`` for each row with a ``text``.
 
     Texts that are null or have no letter are ``UNDETERMINED`` with score 0;
     so is every text if there is no model, for want of labelled documents.
     """
+    chosen = documents.select(*dict.fromkeys([*keep, "text"]))
+    place = chosen.columns.index("text")
+
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeler = Labeler(model) if model else None
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 some = batch.slice(i, 1000)
-                found = labeler.label(some.column(1).to_pylist()) if labeler else [(UNDETERMINED, 0.0)] * some.num_rows
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array([f[0] for f in found], pa.string()),
+                found = labeler.label(some.column(place).to_pylist()) if labeler else [(UNDETERMINED, 0.0)] * some.num_rows
+                yield pa.RecordBatch.from_arrays([*some.columns[:len(keep)], pa.array([f[0] for f in found], pa.string()),
                                                   pa.array([f[1] for f in found], pa.float64())],
-                                                 names=["doc_id", "lang_pred", "score"])
+                                                 names=[*keep, "lang_pred", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = StructType([*chosen.schema.fields[:len(keep)], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return chosen.mapInArrow(predict, schema)
 
 
 def trained_on(documents: DataFrame) -> LanguageModel | None:

@@ -185,8 +185,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """Add ``kept_text, n_words, n_removed`` to the rows of ``documents`` (``doc_id, text`` and any others).
 
     Null and empty texts have no words. Rows that share a ``doc_id`` don't
-    count against each other; those without one stay whole.
+    count against each other; those without one stay whole. The added columns
+    replace any that already have their names.
     """
+    results = ("kept_text", "n_words", "n_removed")
+    documents = documents.drop(*results)
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
     rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("int")
     rows = documents.select("doc_id", "text", rest.alias("rest"), F.xxhash64("text").alias("digest"))
@@ -223,7 +226,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         clean, f"doc_id long, text string, rest {rows.schema['rest'].dataType.simpleString()}, "
                "kept_text string, n_words long, n_removed long")
     columns = [F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in documents.columns]
-    return cleaned.select(*columns, "kept_text", "n_words", "n_removed")
+    return cleaned.select(*columns, *results)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -239,12 +239,15 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "2000-01-01T00
             held, compressor, records = 0, None, 0
             return row
 
+        waiting_bytes = 0
         for batch in batches:
             for i in range(batch.num_rows):
                 page_id, url, text, digest, first_id = (batch.column(k)[i].as_py() for k in range(5))
                 waiting.append(format_record(page_id, url, text.encode(), digest, first_id, captured))
                 records += 1
-                if len(waiting) >= dictionary_records:
+                waiting_bytes += len(waiting[-1])
+                if len(waiting) >= dictionary_records or waiting_bytes >= shards.FILE_BYTES:
+                    waiting_bytes = 0
                     flush()
                     if held >= shards.FILE_BYTES:
                         yield close()
