@@ -29,7 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -203,25 +203,24 @@ def in_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def unsettled_buckets(rows: DataFrame, least: int) -> DataFrame:
-    """The ``rows`` of buckets of ``least`` nodes or more in several components, with ``centre`` and number of ``blocks``.
+    """The ``rows`` of buckets of ``least`` nodes or more in several components.
 
-    The centre is the node that is in most of these buckets, as the original of many variants is.
+    ``blocks`` is the number of blocks for the bucket, ``places`` that of such buckets with the node.
     """
     mixed = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), (F.min("component") < F.max("component")).alias("mixed"))
-             .where(F.col("mixed") & (F.col("size") >= least)).drop("mixed").checkpoint())
-    members = join_replicated(rows, mixed, "key").checkpoint()
-    places = members.groupBy("node").agg(F.count(F.lit(1)).alias("places"))
-    centres = (members.join(places, "node").groupBy("key")
-               .agg(F.max_by("node", F.struct("places", "node")).alias("centre")).checkpoint())
-    return join_replicated(members, centres, "key").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+             .where(F.col("mixed") & (F.col("size") >= least)).select("key", F.ceil(F.col("size") / BLOCK).alias("blocks")).checkpoint())
+    return join_replicated(rows, mixed, "key").withColumn("places", F.count(F.lit(1)).over(Window.partitionBy("node")))
 
 
 def blocks_of(members: DataFrame) -> DataFrame:
-    """``key, block, node, component, central``: each bucket in blocks of about ``BLOCK`` nodes that all hold its centre."""
-    mine, every = F.pmod(F.xxhash64("node"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    central = F.col("node") == F.col("centre")
-    return members.select("key", F.explode(F.when(central, every).otherwise(F.array(mine))).alias("block"), "node", "component",
-                          central.alias("central"))
+    """``key, block, node, component, central``: each bucket in blocks of about ``BLOCK`` nodes that all hold its centre.
+
+    The centre is the node that is in most buckets, as the original of many variants is.
+    """
+    mine = members.select("key", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), "node", "component", F.lit(False).alias("central"))
+    centres = members.groupBy("key", "blocks").agg(F.max(F.struct("places", "node", "component")).alias("centre"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    return mine.union(centres.select("key", every, "centre.node", "centre.component", F.lit(True)))
 
 
 def finer_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
