@@ -260,7 +260,11 @@ def settled(documents: DataFrame, blocks: DataFrame, words_each: int, percent: i
         links = joining_links([sets[i] for i in filled], block["component"].to_numpy()[filled], percent) if len(filled) else []
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return join_replicated(texts, blocks, "node").groupBy("key", "block").applyInArrow(compare, "a long, b long").distinct()
+    # A text meets its node once, with the blocks it belongs to; a centre's many blocks are split over several rows.
+    part = F.when(F.col("central"), F.floor(F.col("block") / 1000)).otherwise(F.lit(-1))
+    places = blocks.groupBy("node", part.alias("part")).agg(F.collect_list(F.struct("key", "block", "component", "central")).alias("places"))
+    sent = join_replicated(texts, places, "node").select("node", "text", F.explode("places").alias("place"))
+    return sent.select("node", "text", "place.*").groupBy("key", "block").applyInArrow(compare, "a long, b long").distinct()
 
 
 def group_near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
