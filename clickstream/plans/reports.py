@@ -319,17 +319,10 @@ ROLLUP_REPORTS = ("links_per_user", "revenue_per_user", "actions_per_user",
                   "global_totals", "all_user_names")
 
 
-def user_rollup(views: DataFrame) -> DataFrame:
-    """One row per page-view user with the measures of the reports in ``ROLLUP_REPORTS``.
-
-    Rows are grouped first by ``(user_name, action)``, combining every other
-    measure there, then by ``user_name``, where the number of rows is the
-    number of distinct actions. One scan and two map-side-combined shuffles
-    replace a scan and an aggregation per report; the first shuffle also
-    spreads a hot user over its distinct actions.
-    """
+def user_actions(views: DataFrame) -> DataFrame:
+    """One row per user and action text with every measure that ``user_totals`` needs."""
     morning = cast_int_column("day_second") < F.lit(schemas.NOON_SECOND)
-    per_action = views.groupBy("user_name", "action").agg(
+    return views.groupBy("user_name", "action").agg(
         F.sum(bag_size("page_links")).alias("_links"),
         F.sum(revenue()).alias("_revenue"),
         F.count_if(morning).alias("_morning"),
@@ -338,6 +331,22 @@ def user_rollup(views: DataFrame) -> DataFrame:
         F.sum(timespent()).alias("_time"),
         F.count_if(revenue() != F.lit(0)).alias("_nonzero"),
     )
+
+
+def user_rollup(views: DataFrame) -> DataFrame:
+    """One row per page-view user with the measures of the reports in ``ROLLUP_REPORTS``.
+
+    Rows are grouped first by ``(user_name, action)``, combining every other
+    measure there, then by ``user_name``, where the number of rows is the
+    number of distinct actions. One scan and two map-side-combined shuffles
+    replace a scan and an aggregation per report; the first shuffle also
+    spreads a hot user over its distinct actions.
+    """
+    return user_totals(user_actions(views))
+
+
+def user_totals(per_action: DataFrame) -> DataFrame:
+    """``user_rollup`` from the rows of ``user_actions``."""
     return per_action.groupBy("user_name").agg(
         F.sum("_links").cast("long").alias("link_count"),
         F.count(F.lit(1)).alias("action_count"),

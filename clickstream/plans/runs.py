@@ -125,10 +125,12 @@ def workload_reports(t: DatasetTables, split: DataFrame,
 
 
 def write_results(spark: SparkSession, output: str, results: dict[str, Callable[[], DataFrame]],
-                  fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+                  fmt: str = "parquet", parallelism: int = 4,
+                  written: dict[str, tuple[int, str]] | None = None) -> DataFrame:
     """Write each deferred result under a new run folder, then its manifest.
 
-    Returns one row per result: ``report`` and ``row_count``.
+    ``written`` adds results that already lie elsewhere, by name with row
+    count and path. Returns one row per result: ``report`` and ``row_count``.
     """
     run = storage.run_id()
     folder = f"{output.rstrip('/')}/run-{run}"
@@ -153,7 +155,7 @@ def write_results(spark: SparkSession, output: str, results: dict[str, Callable[
             for future in futures:
                 future.cancel()
             raise
-    counts = {name: done[name] for name in results}
+    counts = (written or {}) | {name: done[name] for name in results}
     write_manifest(spark, folder, run, counts)
     return spark.createDataFrame([(name, n) for name, (n, _) in counts.items()], RESULT_SCHEMA)
 
