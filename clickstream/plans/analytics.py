@@ -269,27 +269,33 @@ def term_spelling_suggestions(views: DataFrame) -> DataFrame:
     left out, and a missing character makes a term equal to what is left of
     the longer one. So every term is sent out once per character, without
     it, and each such group is reduced to its most viewed member instead of
-    being paired up. The work grows with the square of a term's length.
+    being paired up. Only 128-bit hashes of the texts are sent. Terms are
+    numbered in the order of their texts, which settles ties, and the texts
+    are fetched again for the suggestions found.
     """
+    ensure_checkpoint_dir(views.sparkSession)
     terms = (views.where(F.col("query_term") != F.lit("")).groupBy("query_term")
-             .agg(F.count(F.lit(1)).alias("views")))
+             .agg(F.count(F.lit(1)).alias("views")).orderBy("query_term")
+             .withColumn("number", F.monotonically_increasing_id()).checkpoint())
     # The smallest rank is the most viewed term, ties going to the smallest text.
-    ranked = terms.select("query_term", "views", F.struct((-F.col("views")).alias("order"), F.col("query_term").alias("term"))
-                          .alias("rank"))
-    at = F.col("at")
+    ranked = terms.select("query_term", F.struct((-F.col("views")).alias("order"), "number").alias("rank"))
+    at, text_hash = F.col("at"), lambda text: F.unhex(F.md5(text)).alias("rest")
     without = F.concat(F.expr("substring(query_term, 1, at - 1)"), F.expr("substring(query_term, at + 1)"))
     shortened = (ranked.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("query_term"))))
-                 .select("query_term", "views", "rank", "at", without.alias("rest")))
-    whole = ranked.select("query_term", "views", "rank", F.lit(0).alias("at"), F.col("query_term").alias("rest"))
+                 .select("rank", "at", text_hash(without)))
+    whole = ranked.select("rank", F.lit(0).alias("at"), text_hash(F.col("query_term")))
     same_rest, same_place = Window.partitionBy("rest"), Window.partitionBy("rest", "at")
     found = (shortened.union(whole)
              .withColumn("_whole", F.min(F.when(at == 0, F.col("rank"))).over(same_rest))
              .withColumn("_longer", F.min(F.when(at > 0, F.col("rank"))).over(same_rest))
              .withColumn("_replaced", F.min("rank").over(same_place)))
     best = F.when(at == 0, F.col("_longer")).otherwise(F.least("_whole", "_replaced"))
-    per_term = found.groupBy("query_term", "views").agg(F.min(best).alias("_best"))
-    return per_term.where(-F.col("_best.order") > F.col("views")).select(
-        "query_term", "views", F.col("_best.term").alias("suggestion"), (-F.col("_best.order")).alias("suggestion_views"))
+    better = (found.groupBy("rank").agg(F.min(best).alias("_best")).where(F.col("_best.order") < F.col("rank.order"))
+              .select(F.col("rank.number").alias("number"), F.col("_best.number").alias("_other")))
+    others = terms.select(F.col("number").alias("_other"), F.col("query_term").alias("suggestion"),
+                          F.col("views").alias("suggestion_views"))
+    return (better.join(terms, "number").join(others, "_other")
+            .select("query_term", "views", "suggestion", "suggestion_views"))
 
 
 _VIEW_FIELDS = ["action", "timespent", "query_term", "ip_addr", "day_second", "estimated_revenue"]
