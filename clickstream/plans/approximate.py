@@ -58,9 +58,11 @@ def sample_page_views(raw_views: DataFrame, fraction: float = 0.01, seed: int =
     """Bernoulli sample: each stored row kept independently with probability ``fraction``.
 
     The draw is a hash of the row's place in its Parquet file, so one seed
-    gives the same rows however the files are split over tasks.
+    gives the same rows however the files are split over tasks. Partition
+    folders count as part of a file's name, which may repeat between them.
     """
-    draw = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    file = F.regexp_extract("_metadata.file_path", "([^/=]+=[^/]*/)*[^/]+$", 0)
+    draw = F.xxhash64(file, "_metadata.row_index", F.lit(seed))
     return raw_views.where(F.shiftrightunsigned(draw, 32) < int(fraction * 2**32))
 
 

@@ -1,5 +1,7 @@
 """Approximate summaries meet their error bounds; the sample is a seeded Bernoulli sample."""
 
+import os
+
 import math
 from collections import Counter
 
@@ -79,3 +81,15 @@ def test_terms_with_few_users_are_counted_exactly(spark):
         .selectExpr("query_term", "concat('user', query_term, '-', u) user_name")
     got = approximate.approx_distinct_users_per_term(views).collect()
     assert all(r.distinct_users == 5 + int(r.query_term) % 15 for r in got) and len(got) == 3000
+
+
+def test_files_of_equal_names_are_drawn_independently(spark, scratch):
+    for day in (1, 2):
+        spark.range(20_000).coalesce(1).write.parquet(f"{scratch}/new-{day}")
+        written = next(n for n in os.listdir(f"{scratch}/new-{day}") if n.endswith(".parquet"))
+        os.makedirs(f"{scratch}/views/day={day}")
+        os.link(f"{scratch}/new-{day}/{written}", f"{scratch}/views/day={day}/part-0.parquet")
+    drawn = approximate.sample_page_views(spark.read.parquet(f"{scratch}/views"), 0.1).collect()
+    first, second = ({r.id for r in drawn if r.day == day} for day in (1, 2))
+    assert 1700 < len(first) < 2300 and 1700 < len(second) < 2300
+    assert 100 < len(first & second) < 300
