@@ -24,6 +24,16 @@ def test_influence_solves_its_equations(spark):
     assert len(got) == 12 + (weights.sum(axis=0) > 0).sum()
 
 
+def test_influence_ends_once_scores_are_accurate(spark, monkeypatch):
+    # Two rounds solve two kinds of users; each round saves its state once, besides the links, both sides and the result.
+    pairs = [(f"u{i}", target, 1) for i in range(40) for target in ("all", f"t{i}")[:1 + i % 2]]
+    links, saved = spark.createDataFrame(pairs, "left string, right string, links long"), []
+    save = type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df, *args: saved.append(df) or save(df, *args))
+    scores = [r.score for r in mutual_influence(links).collect() if r.side == "left"]
+    assert abs(sum(scores) - 1) < 1e-9 and len(saved) < 10
+
+
 def test_no_links_have_no_influence(spark):
     assert mutual_influence(spark.createDataFrame([], "left string, right string, links long")).count() == 0
 
