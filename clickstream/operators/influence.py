@@ -68,7 +68,7 @@ def mutual_influence(links: DataFrame, damping: float = DAMPING, accuracy: float
             break
         moved = F.col("way") - F.lit(damping) * F.col("back") / F.col("total")
         state = state.join(returned(state, "way"), "left").select("left", "total", "score", "lack", "way", moved.alias("moved")).checkpoint()
-        step = F.lit(square / state.agg(F.sum(F.col("total") * F.col("way") * F.col("moved"))).scalar())
+        step = F.lit(square / state.agg(F.sum(F.col("total") * F.col("way") * F.col("moved"))).first()[0])
         state = state.select("left", "total", (F.col("score") + step * F.col("way")).alias("score"),
                              (F.col("lack") - step * F.col("moved")).alias("lack"), "way")
         before, (square, most) = square, lacking(state)
