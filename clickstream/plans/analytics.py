@@ -9,6 +9,8 @@ many tasks as it has distinct values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from clickstream.sources import tables
 from clickstream.sources.storage import ensure_checkpoint_dir
 
 SESSION_GAP_SECONDS = 1800
+#: Shortened spellings that one task sorts, about 300 bytes of memory each.
+SPELLINGS_PER_TASK = 500_000
 
 
 def _second() -> Column:
@@ -262,7 +266,7 @@ def unified_user_activity(views: DataFrame, users: DataFrame) -> DataFrame:
         "handle", "spellings", "views", "revenue", F.coalesce("_registered", F.lit(False)).alias("registered"))
 
 
-def term_spelling_suggestions(views: DataFrame) -> DataFrame:
+def term_spelling_suggestions(views: DataFrame, rows_per_task: int = SPELLINGS_PER_TASK) -> DataFrame:
     """For each search term, the most viewed term that is one typing error away, if viewed more often.
 
     Terms that differ in one character are equal once that character is
@@ -284,11 +288,15 @@ def term_spelling_suggestions(views: DataFrame) -> DataFrame:
     shortened = (ranked.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("query_term"))))
                  .select("rank", "at", text_hash(without)))
     whole = ranked.select("rank", F.lit(0).alias("at"), text_hash(F.col("query_term")))
+    # Terms are few bytes but many rows once sent out, so the number of tasks goes by the rows.
+    sent = terms.agg(F.sum(F.length("query_term") + 1)).first()[0] or 0
+    tasks = max(views.sparkSession.sparkContext.defaultParallelism, math.ceil(sent / rows_per_task))
+    # Sorted by place too, each task's rows serve both windows with one sort.
     same_rest, same_place = Window.partitionBy("rest"), Window.partitionBy("rest", "at")
-    found = (shortened.union(whole)
+    found = (shortened.union(whole).repartition(tasks, "rest")
+             .withColumn("_replaced", F.min("rank").over(same_place))
              .withColumn("_whole", F.min(F.when(at == 0, F.col("rank"))).over(same_rest))
-             .withColumn("_longer", F.min(F.when(at > 0, F.col("rank"))).over(same_rest))
-             .withColumn("_replaced", F.min("rank").over(same_place)))
+             .withColumn("_longer", F.min(F.when(at > 0, F.col("rank"))).over(same_rest)))
     best = F.when(at == 0, F.col("_longer")).otherwise(F.least("_whole", "_replaced"))
     better = (found.groupBy("rank").agg(F.min(best).alias("_best")).where(F.col("_best.order") < F.col("rank.order"))
               .select(F.col("rank.number").alias("number"), F.col("_best.number").alias("_other")))

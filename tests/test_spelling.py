@@ -27,3 +27,12 @@ def test_suggestions_match_all_pairs(spark):
     df = spark.createDataFrame([(r,) for r in rows], "query_term string")
     assert {tuple(r) for r in analytics.term_spelling_suggestions(df).collect()} == expected
     assert len(expected) > 100
+
+
+def test_tasks_grow_with_spellings(spark, monkeypatch):
+    views, tasks = spark.createDataFrame([(f"term{i}",) for i in range(100, 400)] + [("term100",)], "query_term string"), []
+    deal = type(views).repartition
+    monkeypatch.setattr(type(views), "repartition", lambda df, n, *by: tasks.append(n) or deal(df, n, *by))
+    found = {r.query_term for r in analytics.term_spelling_suggestions(views, rows_per_task=100).collect()}
+    assert found == {f"term{i}" for i in range(101, 400) if one_edit(f"{i}", "100")}
+    assert tasks == [300 * 8 // 100]
