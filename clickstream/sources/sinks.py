@@ -27,9 +27,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
 
     Row order within and across part files follows the order of ``df``, so
     a sorted result is written in order (part files in ascending sequence).
+    Parquet is compressed with Zstandard, since reports with a row per view
+    fill most of a store.
     """
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt).save(path)
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt)
+    (writer.option("compression", "zstd") if fmt == "parquet" else writer).save(path)
     return int(observation.get["rows"])
 
 
