@@ -31,9 +31,16 @@ HIDDEN = 16
 SEGMENT_BYTES = 48
 REMEMBERED_WORDS = 200_000
 
-#: Numbers such as ½, ² and Ⅷ, which a pattern for word characters would take for letters; none lies above U+1FFFF.
-_numbers = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())
-letters = re.compile(rf"[^\W\d_{_numbers}]+").findall
+#: Runs of letters, and of numbers such as ½, ² and Ⅷ, which patterns take for word characters.
+_runs = re.compile(r"[^\W\d_]+").findall
+
+
+def letters(text: str) -> list[str]:
+    """The runs of letters in ``text``."""
+    runs = _runs(text)
+    if "".join(runs).isalpha():
+        return runs
+    return "".join([c if c.isalpha() else " " for c in " ".join(runs)]).split()
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -151,6 +153,23 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language_id.predict_languages(odd, None).collect()} == {"und"}
 
 
+def test_words_are_runs_of_letters():
+    text = "".join(f"a{chr(c)}b " for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    runs = "".join(c if c.isalpha() else " " for c in text).split()
+    assert language_id.letters(text) == runs and language_id.letters("½ 12 _") == language_id.letters("") == []
+
+
+def test_long_texts_are_split_quickly():
+    text = "many words é " * 50_000
+
+    def seconds(split):
+        start = time.process_time()
+        split(text)
+        return time.process_time() - start
+    plain = min(seconds(re.compile(r"[^\W\d_]+").findall) for _ in range(3))
+    assert min(seconds(language_id.letters) for _ in range(3)) < 5 * plain
+
+
 def test_texts_without_language_labels_stay(spark):
     documents = spark.createDataFrame([(1, "some words", None), (2, "12 %%", None), (3, None, None), (4, "é", None)],
                                       DOCUMENTS + ", lang string")
