@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstream.llm import shards
-from clickstream.llm.tokens import TextEncoder, by_text_size
+from clickstream.llm.tokens import by_text_size, text_encoder
 from clickstream.sources.storage import new_folder
 from clickstream.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     schema = pa.schema([("file", pa.string()), ("part", pa.int64()), ("number", pa.int64()), ("ids", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], np.uint32)
+        encoder, end = text_encoder(tokenizer_file), np.array([end_id], np.uint32)
         part, number = TaskContext.get().partitionId(), 0
         names, sizes, parts, held = [], [], [], 0
 

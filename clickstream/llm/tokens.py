@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,8 @@ from tokenizers import Tokenizer
 
 #: How byte-level tokenizers split a text into words.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 200_000
+#: Characters that a tokenizer gets at once.
+TOGETHER = 50_000
 #: Other white space before a space or line feed may form one word with it.
 _joins_space = re.compile(r"[^\S \n][ \n]").search
 
@@ -41,14 +43,26 @@ class Pieces(NamedTuple):
         return np.diff(np.append(0, np.cumsum(of_piece[self.numbers]))[self.bounds])
 
 
-def cut(texts: list[str | None]) -> Pieces:
-    """``texts`` in pieces that tokenizers encode as in the whole text; a text that no cut is sure for is one piece."""
+def cut(texts: list[str | None], after_letters: bool = False, lower: bool = False) -> Pieces:
+    """``texts`` in pieces that tokenizers encode as in the whole text; a text that no cut is sure for is one piece.
+
+    ``after_letters`` also cuts between an ASCII letter and another ASCII character, and ``lower`` puts ASCII
+    letters in lower case unless a mark may follow; both leave fewer distinct pieces.
+    """
     data = [(text or "").encode() for text in texts]
     whole = b"".join(data)
     starts = np.cumsum([0, *map(len, data)])
     signs = np.frombuffer(whole, np.uint8)
+    if lower:
+        capital = signs - np.uint8(65) < 26
+        capital[:-1] &= signs[1:] < 128
+        signs = signs + capital * np.uint8(32)
+        whole = signs.tobytes()
     space = (signs == 32) | (signs == 10)
     first = space & ~np.append(True, space[:-1])[:len(space)]
+    if after_letters:
+        letter = (signs | 32) - np.uint8(97) < 26
+        first[1:] |= letter[:-1] & ~letter[1:] & (signs[1:] < 128)
     if _joins_space("".join(filter(None, texts))):
         for i in (i for i, text in enumerate(texts) if text and _joins_space(text)):
             first[starts[i]:starts[i + 1]] = False
@@ -133,29 +147,51 @@ def sizes_by_bytes(token_sizes: np.ndarray, pieces: list[str]) -> np.ndarray:
 
 
 class WordEncoder:
-    """Runs a tokenizer's steps on pieces of text, its model only once per distinct word.
+    """Encodes many pieces of text in one go, with tokenizers that leave out white space.
 
-    The ids of at most ``REMEMBERED_WORDS`` words are kept for later calls.
+    Tokens spell the normalized text, so their sizes tell which piece each of
+    them belongs to. Where they do not add up, every piece is encoded by itself.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [(text, None)]
-        self.tokenize = tokenizer.model.tokenize
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            found = self.known[word] = array("I", [token.id for token in self.tokenize(word)]).tobytes()
-        return found
+        self.words = Tokenizer(tokenizer.model)
+        if tokenizer.pre_tokenizer:
+            self.words.pre_tokenizer = tokenizer.pre_tokenizer
+        self.cuts = {"after_letters": self._splits_after_letters(), "lower": self.normalize(ascii_uppercase) == ascii_lowercase}
+        vocabulary, suffix = self.words.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
+
+    def _splits_after_letters(self) -> bool:
+        """Whether a word always ends between a letter and another visible ASCII character."""
+        if not self.words.pre_tokenizer:
+            return False
+        signs = [sign for sign in map(chr, range(33, 127)) if not sign.isalpha()]
+        return all(self.words.pre_tokenizer.pre_tokenize_str(f"a{sign}{end}")[0][1] == (0, 1) for sign in signs for end in ("", "s", "1"))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.words.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        text = self.normalize("\0".join([*pieces, ""]))
+        signs = np.frombuffer(text.encode(), np.uint8)
+        ends = np.cumsum((signs != 0) & (signs != 32))[signs == 0]
+        ids = self._ids(text.replace("\0", " "))
+        spelled = np.append(0, np.cumsum(self.sizes[ids]))
+        places = np.searchsorted(spelled, ends, "right") - 1
+        if len(ends) == len(pieces) and spelled[-1] == ends[-1] and np.array_equal(spelled[places], ends):
+            return ids, np.diff(places, prepend=0)
+        found = [self._ids(self.normalize(piece)) for piece in pieces]
+        return np.concatenate(found), np.array([len(ids) for ids in found])
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, piece after piece, and how many each piece has."""
-        found = [b"".join([self._ids(word) for word, _ in self.split(self.normalize(piece))]) for piece in pieces]
-        return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        groups = np.cumsum([len(piece) for piece in pieces], dtype=np.int64) // TOGETHER
+        bounds = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(pieces)]
+        found = [self._encode(pieces[i:j]) for i, j in zip(bounds, bounds[1:]) if j > i]
+        return (np.concatenate([np.zeros(0, np.uint32), *[ids for ids, _ in found]]),
+                np.concatenate([np.zeros(0, np.int64), *[sizes for _, sizes in found]]))
 
 
 class TextEncoder:
@@ -163,10 +199,17 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         self.pieces = ByteLevelEncoder.from_file(tokenizer_file) or WordEncoder(Tokenizer.from_file(tokenizer_file))
+        self.cuts = self.pieces.cuts if isinstance(self.pieces, WordEncoder) else {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text has none."""
-        pieces = cut(texts)
+        pieces = cut(texts, **self.cuts)
         ids, sizes = self.pieces.encode(pieces.distinct)
         found = ids[spread((np.cumsum(sizes) - sizes)[pieces.numbers], sizes[pieces.numbers])]
         return np.split(found, np.cumsum(pieces.totals(sizes))[:-1]) if texts else []
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of a tokenizer file, which each process loads once for all its tasks."""
+    return TextEncoder(tokenizer_file)

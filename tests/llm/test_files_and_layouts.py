@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from clickstream.llm import chat_examples, nearest_vectors, sequence_packing, shards, token_files, tokens, warc
 
@@ -102,6 +103,27 @@ def test_pieces_encode_like_whole_texts(name):
         for text, ids in zip(texts, encoder.encode(texts)):
             assert ids.tolist() == whole(text)
     check()
+    marked = ["H\u0331 H\u0331a AH", "\u0331 É E\u0301 IT'S"]  # no capital joins this mark, but the small letter does
+    assert [ids.tolist() for ids in encoder.encode(marked)] == [whole(text) for text in marked]
+
+
+def test_distinct_words_are_encoded_together():
+    encoder, calls = tokens.TextEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json")), []
+    normalize = encoder.pieces.normalize
+    encoder.pieces.normalize = lambda text: calls.append(text) or normalize(text)
+    text = " ".join(f"Word{a}{b}, it's" for a in "abcdefghijklmnopqrstuvwxyzé" for b in "abcdefghijklmnopqrstuvwxyzß")
+    assert encoder.encode([text])[0].tolist() == direct_encoder("word_bpe_49k.json")(text)
+    assert len(calls) < 10
+
+
+def test_pieces_whose_tokens_do_not_add_up_are_encoded_singly():
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()  # the vocabulary lacks most characters then, and they get no token
+    encoder = tokens.WordEncoder(tokenizer)
+    pieces = ["one,two", " 漢字 three", " \0", " four\0five's", " six"]
+    ids, sizes = encoder.encode(pieces)
+    expected = [tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+    assert not encoder.cuts["after_letters"] and ids.tolist() == sum(expected, []) and sizes.tolist() == [len(x) for x in expected]
 
 
 def test_packing_leaves_no_gap_and_little_room(spark):
